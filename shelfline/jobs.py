@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators import quality as quality_ops
-from shelfline.plans import dashboard, models, quality, reports, timeseries
+from shelfline.plans import dashboard, drops, incremental, models, quality, reports, timeseries
+from shelfline.plans.refresh import IMPACT_LAYOUT, SUMMARY_LAYOUT
 from shelfline.schemas import SUMMARY_COLUMNS
 from shelfline.sources import catalog, tables
 from shelfline.sources.workspace import run_id, work_root
+from shelfline.streaming import drops as drop_stream
 
-SUMMARY_LAYOUT = {"date_col": "sale_date", "cluster_cols": ("sales_channel", "region"), "partition_col": "part_month"}
-IMPACT_LAYOUT = {"date_col": "report_month", "cluster_cols": ("category", "sales_channel"), "partition_col": "report_month"}
 
 
 def enriched_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -325,3 +325,60 @@ def product_attribute_history(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_sale_days(spark: SparkSession, root: str) -> DataFrame:
     return quality.missing_sale_days(staged_sales(spark, root), *FEED_SPAN)
+
+
+# Drop files ------------------------------------------------------------------------------------
+
+DROP_FRESHNESS_AS_OF = date(2025, 4, 7)
+
+
+def drop_current_rows(spark: SparkSession, root: str) -> DataFrame:
+    return drops.drop_current_rows(tables.feed_drops(spark, root))
+
+
+def history_merge(spark: SparkSession, root: str) -> DataFrame:
+    return drops.history_merge(staged_sales(spark, root), drops.drop_current_rows(tables.feed_drops(spark, root)))
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    return drops.late_arrival_report(tables.feed_drops(spark, root))
+
+
+def relanded_files(spark: SparkSession, root: str) -> DataFrame:
+    return drops.relanded_files(tables.feed_drops(spark, root))
+
+
+def drop_freshness(spark: SparkSession, root: str) -> DataFrame:
+    warn, error = _freshness_thresholds(spark, root)
+    return drops.drop_freshness(tables.feed_drops(spark, root), DROP_FRESHNESS_AS_OF, warn, error)
+
+
+def batch_version_totals(spark: SparkSession, root: str) -> DataFrame:
+    return drops.batch_version_totals(tables.feed_drops(spark, root))
+
+
+def incremental_sales_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Build the summary from history, then apply the landed drop files month by month.
+
+    Only the month partitions holding dates touched by new or restated batches are rewritten; the
+    result equals a full rebuild over the history plus the current drop lines.
+    """
+    store = f"{work_root(spark, 'incremental')}/{run_id()}"
+    path = f"{store}/sales_summary"
+    history = staged_sales(spark, root)
+    catalog.write_month_partitioned(models.sales_summary(models.daily_channel_sales(history)), path, **SUMMARY_LAYOUT)
+    incremental.apply_drops(spark, path, history, tables.feed_drops(spark, root), SUMMARY_LAYOUT)
+    return spark.read.parquet(path).select(*SUMMARY_COLUMNS)
+
+
+def drop_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the drop table into a fresh accepted table and return its final state."""
+    store = f"{work_root(spark, 'drop_ingest')}/{run_id()}"
+    drop_stream.ingest_drops(spark, root, store, glob="feed_drops.parquet")
+    return drop_stream.accepted_lines(spark, store)
+
+
+def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    store = f"{work_root(spark, 'stream_daily_revenue')}/{run_id()}"
+    drop_stream.stream_daily_revenue(spark, root, store, glob="feed_drops.parquet")
+    return drop_stream.daily_revenue_totals(spark, store)

@@ -1,0 +1,55 @@
+"""Keeping the month-partitioned sales summary current as drop files land.
+
+An increment is the set of files landed in a time window. The months it can change are those
+holding a sale date of any line of any version of the batches it touches: new lines add to their
+months, and a restatement removes its older versions' lines from theirs. Only those months are
+recomputed, from the staged history and the current drop lines restricted to them, and written
+with a dynamic partition overwrite, so every other month folder stays as it was.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfline.functions import month_start, parse_calendar_date
+from shelfline.plans import drops, models
+from shelfline.schemas import SUMMARY_COLUMNS
+from shelfline.sources import catalog
+
+
+def touched_months(landed: DataFrame, known: DataFrame) -> DataFrame:
+    """Distinct sale months of every line, any version, of the batches landed in `landed`."""
+    batches = landed.select(drops.batch_of(F.col("source_file")).alias("batch")).distinct()
+    lines = known.withColumn("batch", drops.batch_of(F.col("source_file"))).join(batches, "batch", "left_semi")
+    return (
+        lines.select(month_start(parse_calendar_date(F.col("date"))).alias("sale_month"))
+        .where(F.col("sale_month").isNotNull())
+        .distinct()
+    )
+
+
+def apply_drops(
+    spark: SparkSession,
+    summary_path: str,
+    history: DataFrame,
+    all_drops: DataFrame,
+    layout: dict,
+    landed_after: datetime | None = None,
+    landed_until: datetime | None = None,
+) -> DataFrame:
+    """Rewrite the summary months touched by the files landed in (landed_after, landed_until].
+
+    Returns the months rewritten. Lines landed after `landed_until` are ignored, so applying the
+    windows of a day one after another gives the same table as applying them all at once.
+    """
+    known = all_drops if landed_until is None else all_drops.where(F.col("landed_at") <= F.lit(landed_until))
+    landed = known if landed_after is None else known.where(F.col("landed_at") > F.lit(landed_after))
+    months = touched_months(landed, known)
+    merged = drops.history_merge(history, drops.drop_current_rows(known))
+    in_months = merged.withColumn("sale_month", month_start(F.col("sale_date"))).join(months, "sale_month", "left_semi")
+    rebuilt = models.sales_summary(models.daily_channel_sales(in_months)).select(*SUMMARY_COLUMNS)
+    catalog.write_month_partitioned(rebuilt, summary_path, only_written_months=True, **layout)
+    return months

@@ -61,11 +61,12 @@ def enrich_sales(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_sales(enriched: DataFrame) -> DataFrame:
+def stage_sales(enriched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Standardise enriched rows: surrogate key, renamed and cast measures, undated rows dropped.
 
     `sale_id` hashes (sale_date, sku, channel, region); rows differing only elsewhere share it, and
     no row is deduplicated. An unknown promotion flag counts as no promotion. Text is untouched.
+    Columns named in `keep` are carried after the staged columns.
     """
     return enriched.where(F.col("sale_date").isNotNull()).select(
         surrogate_key(F.col("sale_date"), F.col("sku"), F.col("channel"), F.col("region")).alias("sale_id"),
@@ -90,6 +91,7 @@ def stage_sales(enriched: DataFrame) -> DataFrame:
         F.col("day_of_week").cast("bigint"),
         F.col("week_of_year").cast("bigint"),
         "is_weekend",
+        *keep,
     )
 
 

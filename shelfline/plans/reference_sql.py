@@ -578,3 +578,129 @@ SELECT c.check_id, c.model, c.column_name, c.check_type, CAST(r.failures AS BIGI
   CASE WHEN r.failures = 0 THEN 'pass' ELSE 'fail' END AS status
 FROM check_specs c JOIN results r ON r.check_id = c.check_id
 WHERE c.check_type IN ('not_null', 'unique')"""
+
+
+# Drop files -------------------------------------------------------------------------------------
+
+_NAME = r"'^(.*)_v([0-9]+)\.csv$'"
+_DAY = r"'_([0-9]{8})_v[0-9]+\.csv$'"
+_PARSED = "CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END"
+
+DROP_LINES = f"""
+lines AS (
+  SELECT * EXCLUDE (rn),
+    regexp_extract(source_file, {_NAME}, 1) AS batch,
+    CAST(regexp_extract(source_file, {_NAME}, 2) AS INTEGER) AS version,
+    CAST(strptime(regexp_extract(source_file, {_DAY}, 1), '%Y%m%d') AS DATE) AS batch_date,
+    {_PARSED} AS parsed_date
+  FROM (SELECT *, row_number() OVER (PARTITION BY source_file, line_no ORDER BY landed_at) AS rn FROM feed_drops)
+  WHERE rn = 1
+)"""
+
+CURRENT = """
+current_lines AS (
+  SELECT * FROM lines l WHERE version = (SELECT max(version) FROM lines m WHERE m.batch = l.batch)
+)"""
+
+DROP_CURRENT_ROWS = _with(DROP_LINES, CURRENT) + """
+SELECT date, sku, brand, segment, category, channel, region, pack_type, price_unit, promotion_flag,
+  delivery_days, stock_available, delivered_qty, units_sold, source_file, line_no, batch, version, landed_at
+FROM current_lines"""
+
+_DROP_STAGED = """
+drop_staged AS (
+  SELECT
+    md5(concat_ws('-',
+      coalesce(CAST(parsed_date AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
+      coalesce(sku, '_dbt_utils_surrogate_key_null_'),
+      coalesce(channel, '_dbt_utils_surrogate_key_null_'),
+      coalesce(region, '_dbt_utils_surrogate_key_null_'))) AS sale_id,
+    parsed_date AS sale_date, sku, brand, segment, category, channel AS sales_channel, region, pack_type,
+    price_unit AS price, units_sold AS sales_quantity, stock_available AS stock_level,
+    delivery_days AS delivery_lag, delivered_qty,
+    coalesce(CAST(promotion_flag AS BOOLEAN), false) AS has_promotion,
+    CAST(units_sold AS DOUBLE) * price_unit AS revenue,
+    CAST(year(parsed_date) AS BIGINT) AS year, CAST(month(parsed_date) AS BIGINT) AS month,
+    CAST(quarter(parsed_date) AS BIGINT) AS quarter, CAST(dayofweek(parsed_date) + 1 AS BIGINT) AS day_of_week,
+    CAST(weekofyear(parsed_date) AS BIGINT) AS week_of_year, dayofweek(parsed_date) IN (0, 6) AS is_weekend,
+    source_file, line_no
+  FROM current_lines
+  WHERE parsed_date IS NOT NULL
+)"""
+
+MERGED = """
+merged AS (
+  SELECT *, CAST(NULL AS VARCHAR) AS source_file, CAST(NULL AS BIGINT) AS line_no FROM staged
+  UNION ALL
+  SELECT * FROM drop_staged
+)"""
+
+HISTORY_MERGE = _with(ENRICHED, STAGED, DROP_LINES, CURRENT, _DROP_STAGED, MERGED) + "SELECT * FROM merged"
+
+INCREMENTAL_SALES_SUMMARY = _with(
+    ENRICHED, STAGED, DROP_LINES, CURRENT, _DROP_STAGED, MERGED,
+    DAILY.replace("FROM staged", "FROM merged"), SUMMARY,
+) + "SELECT * FROM summary"
+
+LATE_ARRIVAL_REPORT = _with(DROP_LINES) + """
+SELECT source_file, any_value(batch_date) AS batch_date, any_value(version) AS version,
+  min(landed_at) AS first_landed_at,
+  date_diff('microsecond', CAST(any_value(batch_date) AS TIMESTAMPTZ), min(landed_at)) / 3600000000.0 AS landing_delay_hours,
+  count(DISTINCT line_no) AS lines,
+  count(*) FILTER (WHERE parsed_date IS NULL) AS undated_lines,
+  count(*) FILTER (WHERE parsed_date < batch_date - 1) AS late_lines,
+  CAST(max((batch_date - 1) - parsed_date) AS INTEGER) AS max_lateness_days
+FROM lines
+GROUP BY source_file"""
+
+RELANDED_FILES = """
+WITH per_line AS (
+  SELECT source_file, line_no, count(*) AS n,
+    count(DISTINCT (date, sku, brand, segment, category, channel, region, pack_type, price_unit,
+                    promotion_flag, delivery_days, stock_available, delivered_qty, units_sold)) AS k
+  FROM feed_drops GROUP BY 1, 2
+), files AS (
+  SELECT source_file, count(DISTINCT landed_at) AS landings, min(landed_at) AS first_landed_at,
+    max(landed_at) AS last_landed_at, count(DISTINCT line_no) AS lines
+  FROM feed_drops GROUP BY 1 HAVING count(DISTINCT landed_at) >= 2
+)
+SELECT f.source_file, f.landings, f.first_landed_at, f.last_landed_at, f.lines,
+  bool_and(p.n = f.landings AND p.k = 1) AS identical
+FROM files f JOIN per_line p USING (source_file)
+GROUP BY ALL"""
+
+DROP_FRESHNESS = f"""
+WITH spec AS (SELECT warn_after_days, error_after_days FROM check_specs WHERE check_type = 'freshness'
+              ORDER BY check_id LIMIT 1),
+latest AS (
+  SELECT regexp_extract(source_file, '^incoming/([^/]+)/', 1) AS sender,
+    max(CAST(strptime(regexp_extract(source_file, {_DAY}, 1), '%Y%m%d') AS DATE)) AS latest_batch_date
+  FROM feed_drops GROUP BY 1
+)
+SELECT sender, latest_batch_date, CAST(DATE '2025-04-07' - latest_batch_date AS INTEGER) AS age_days,
+  CASE WHEN DATE '2025-04-07' - latest_batch_date > error_after_days THEN 'error'
+       WHEN DATE '2025-04-07' - latest_batch_date > warn_after_days THEN 'warn' ELSE 'pass' END AS status
+FROM latest, spec"""
+
+BATCH_VERSION_TOTALS = _with(DROP_LINES) + """,
+v AS (
+  SELECT batch, version, count(*) AS lines, CAST(sum(units_sold) AS BIGINT) AS units,
+    sum(units_sold * price_unit) FILTER (WHERE units_sold IS NOT NULL AND price_unit IS NOT NULL) AS revenue
+  FROM lines GROUP BY 1, 2
+)
+SELECT batch, version, lines, units, revenue, version = max(version) OVER (PARTITION BY batch) AS is_current
+FROM v
+QUALIFY count(*) OVER (PARTITION BY batch) > 1"""
+
+DROP_INGEST = _with(DROP_LINES) + """
+SELECT parsed_date AS sale_date, sku, brand, segment, category, channel, region, pack_type, price_unit,
+  promotion_flag, delivery_days, stock_available, delivered_qty, units_sold, source_file, line_no, landed_at
+FROM lines
+WHERE parsed_date IS NOT NULL"""
+
+STREAM_DAILY_REVENUE = _with(DROP_LINES, CURRENT) + """
+SELECT parsed_date AS sale_date, channel AS sales_channel, region, count(*) AS lines,
+  CAST(sum(units_sold) AS BIGINT) AS units, sum(CAST(units_sold AS DOUBLE) * price_unit) AS revenue
+FROM current_lines
+WHERE parsed_date IS NOT NULL AND parsed_date >= batch_date - 7
+GROUP BY 1, 2, 3"""

@@ -62,6 +62,15 @@ CASES = {
     "rebranded_skus": ref.REBRANDED_SKUS,
     "product_attribute_history": ref.PRODUCT_ATTRIBUTE_HISTORY,
     "missing_sale_days": ref.MISSING_SALE_DAYS,
+    "drop_current_rows": ref.DROP_CURRENT_ROWS,
+    "history_merge": ref.HISTORY_MERGE,
+    "incremental_sales_summary": ref.INCREMENTAL_SALES_SUMMARY,
+    "late_arrival_report": ref.LATE_ARRIVAL_REPORT,
+    "relanded_files": ref.RELANDED_FILES,
+    "drop_freshness": ref.DROP_FRESHNESS,
+    "batch_version_totals": ref.BATCH_VERSION_TOTALS,
+    "drop_ingest": ref.DROP_INGEST,
+    "stream_daily_revenue": ref.STREAM_DAILY_REVENUE,
 }
 
 ORDERED = {"calendar_dimension"}
