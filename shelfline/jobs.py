@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators import quality as quality_ops
-from shelfline.plans import dashboard, drops, incremental, models, quality, reports, timeseries
+from shelfline.plans import dashboard, drops, incremental, models, quality, refresh, reports, timeseries
 from shelfline.plans.refresh import IMPACT_LAYOUT, SUMMARY_LAYOUT
 from shelfline.schemas import SUMMARY_COLUMNS
 from shelfline.sources import catalog, tables
@@ -382,3 +382,25 @@ def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     store = f"{work_root(spark, 'stream_daily_revenue')}/{run_id()}"
     drop_stream.stream_daily_revenue(spark, root, store, glob="feed_drops.parquet")
     return drop_stream.daily_revenue_totals(spark, store)
+
+
+# Loads and builds ------------------------------------------------------------------------------
+
+
+def raw_feed_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Load the 14-column feed CSV of a landing folder into a new raw-table version and return it."""
+    store = work_root(spark, "marts")
+    load = refresh.load_raw(spark, landing_dir, store, run_id())
+    return spark.read.parquet(load.path)
+
+
+def full_refresh(spark: SparkSession, landing_dir: str, specs_root: str) -> DataFrame:
+    """The daily run from a landing folder; the declared checks come from `specs_root`."""
+    checks = quality_ops.checks_from_specs(tables.check_specs(spark, specs_root))
+    return refresh.full_refresh(spark, landing_dir, work_root(spark, "marts"), checks)
+
+
+def mart_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build and check the models in dependency order over the staged feed of `root`."""
+    checks = refresh.checks_for_models(quality_ops.checks_from_specs(tables.check_specs(spark, root)))
+    return refresh.mart_build(spark, staged_sales(spark, root), work_root(spark, "marts"), checks)

@@ -556,28 +556,46 @@ WHERE NOT EXISTS (
     AND s.region IS NOT DISTINCT FROM p.region
     AND s.sale_date = d.missing_date)"""
 
-QUALITY_SUITE = _with(ENRICHED, STAGED, DAILY, SUMMARY, EFFECTIVENESS, IMPACT) + """,
+# Failures of each declared check over the models it names, keyed by check_id.
+CHECK_RESULTS = """
 product AS (SELECT sku, pack_type FROM staged GROUP BY sku, brand, segment, category, pack_type),
 calendar AS (SELECT DISTINCT sale_date FROM staged),
-results AS (
-  SELECT 101 AS check_id, (SELECT count(*) FROM (SELECT sale_id FROM staged WHERE sale_id IS NOT NULL
-                                                  GROUP BY sale_id HAVING count(*) > 1)) AS failures
-  UNION ALL SELECT 102, (SELECT count(*) FROM staged WHERE sale_id IS NULL)
-  UNION ALL SELECT 103, (SELECT count(*) FROM staged WHERE sale_date IS NULL)
-  UNION ALL SELECT 104, (SELECT count(*) FROM staged WHERE revenue IS NULL)
-  UNION ALL SELECT 105, (SELECT count(*) FROM summary WHERE sale_date IS NULL)
-  UNION ALL SELECT 106, (SELECT count(*) FROM summary WHERE total_revenue IS NULL)
-  UNION ALL SELECT 107, (SELECT count(*) FROM impact WHERE category IS NULL)
-  UNION ALL SELECT 108, (SELECT count(*) FROM product WHERE sku IS NULL)
-  UNION ALL SELECT 109, (SELECT count(*) FROM product WHERE pack_type IS NULL)
-  UNION ALL SELECT 110, (SELECT count(*) FROM (SELECT sale_date FROM calendar WHERE sale_date IS NOT NULL
-                                               GROUP BY 1 HAVING count(*) > 1))
-  UNION ALL SELECT 111, (SELECT count(*) FROM calendar WHERE sale_date IS NULL)
-)
-SELECT c.check_id, c.model, c.column_name, c.check_type, CAST(r.failures AS BIGINT) AS failures,
-  CASE WHEN r.failures = 0 THEN 'pass' ELSE 'fail' END AS status
-FROM check_specs c JOIN results r ON r.check_id = c.check_id
-WHERE c.check_type IN ('not_null', 'unique')"""
+check_results AS (
+  SELECT c.check_id, c.model, c.column_name, c.check_type,
+    CASE
+      WHEN c.check_type = 'not_null' AND c.model = 'sales_staging' AND c.column_name = 'sale_id'
+        THEN (SELECT count(*) FROM staged WHERE sale_id IS NULL)
+      WHEN c.check_type = 'not_null' AND c.model = 'sales_staging' AND c.column_name = 'sale_date'
+        THEN (SELECT count(*) FROM staged WHERE sale_date IS NULL)
+      WHEN c.check_type = 'not_null' AND c.model = 'sales_staging' AND c.column_name = 'revenue'
+        THEN (SELECT count(*) FROM staged WHERE revenue IS NULL)
+      WHEN c.check_type = 'unique' AND c.model = 'sales_staging' AND c.column_name = 'sale_id'
+        THEN (SELECT count(*) FROM (SELECT sale_id FROM staged WHERE sale_id IS NOT NULL
+                                    GROUP BY sale_id HAVING count(*) > 1))
+      WHEN c.check_type = 'not_null' AND c.model = 'sales_summary' AND c.column_name = 'sale_date'
+        THEN (SELECT count(*) FROM summary WHERE sale_date IS NULL)
+      WHEN c.check_type = 'not_null' AND c.model = 'sales_summary' AND c.column_name = 'total_revenue'
+        THEN (SELECT count(*) FROM summary WHERE total_revenue IS NULL)
+      WHEN c.check_type = 'not_null' AND c.model = 'promotion_impact' AND c.column_name = 'category'
+        THEN (SELECT count(*) FROM impact WHERE category IS NULL)
+      WHEN c.check_type = 'not_null' AND c.model = 'product_dimension' AND c.column_name = 'sku'
+        THEN (SELECT count(*) FROM product WHERE sku IS NULL)
+      WHEN c.check_type = 'not_null' AND c.model = 'product_dimension' AND c.column_name = 'pack_type'
+        THEN (SELECT count(*) FROM product WHERE pack_type IS NULL)
+      WHEN c.check_type = 'unique' AND c.model = 'calendar_dimension' AND c.column_name = 'sale_date'
+        THEN (SELECT count(*) FROM (SELECT sale_date FROM calendar WHERE sale_date IS NOT NULL
+                                    GROUP BY 1 HAVING count(*) > 1))
+      WHEN c.check_type = 'not_null' AND c.model = 'calendar_dimension' AND c.column_name = 'sale_date'
+        THEN (SELECT count(*) FROM calendar WHERE sale_date IS NULL)
+    END AS failures
+  FROM check_specs c
+  WHERE c.check_type IN ('not_null', 'unique')
+)"""
+
+QUALITY_SUITE = _with(ENRICHED, STAGED, DAILY, SUMMARY, EFFECTIVENESS, IMPACT, CHECK_RESULTS) + """
+SELECT check_id, model, column_name, check_type, CAST(failures AS BIGINT) AS failures,
+  CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM check_results"""
 
 
 # Drop files -------------------------------------------------------------------------------------

@@ -67,7 +67,7 @@ def _write_model(df: DataFrame, name: str, path: str, layout, run: str) -> int:
     if layout is None:
         return write_observed(df, path, f"{name}-{run}")
     obs = Observation(f"{name}-{run}")
-    catalog.write_month_partitioned(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, **layout)
+    catalog.write_month_partitioned(df, path, observation=obs, **layout)
     return int(obs.get["rows"])
 
 

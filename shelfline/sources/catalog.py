@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 LOG_NAME = "_catalog"
@@ -43,6 +43,7 @@ def write_month_partitioned(
     cluster_cols: Iterable[str] = (),
     partition_col: str = "part_month",
     only_written_months: bool = False,
+    observation: Observation | None = None,
 ) -> str:
     """Store a fact by calendar month of `date_col`, rows sorted within each month.
 
@@ -52,12 +53,16 @@ def write_month_partitioned(
     written file stays sorted, so row-group statistics on the cluster columns can skip data.
 
     By default the whole folder is replaced. With `only_written_months`, only the month folders
-    present in `df` are replaced and every other month is left untouched.
+    present in `df` are replaced and every other month is left untouched. An `observation`, if
+    given, receives the number of rows written as `rows`.
     """
     cluster = list(cluster_cols)
     if partition_col != date_col:
         df = df.withColumn(partition_col, F.trunc(F.col(date_col), "month"))
     laid_out = df.repartitionByRange(partition_col, *cluster).sortWithinPartitions(partition_col, *cluster)
+    if observation is not None:
+        # Observed above the exchange: the range sampler's extra pass must not be counted.
+        laid_out = laid_out.observe(observation, F.count(F.lit(1)).alias("rows"))
     (
         laid_out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if only_written_months else "static")
