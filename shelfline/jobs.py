@@ -14,7 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators import quality as quality_ops
-from shelfline.plans import dashboard, drops, incremental, models, quality, refresh, reports, timeseries
+from shelfline.plans import (
+    dashboard,
+    drops,
+    estimates,
+    incremental,
+    models,
+    quality,
+    refresh,
+    reports,
+    timeseries,
+)
 from shelfline.plans.refresh import IMPACT_LAYOUT, SUMMARY_LAYOUT
 from shelfline.schemas import SUMMARY_COLUMNS
 from shelfline.sources import catalog, tables
@@ -404,3 +414,30 @@ def mart_build(spark: SparkSession, root: str) -> DataFrame:
     """Build and check the models in dependency order over the staged feed of `root`."""
     checks = refresh.checks_for_models(quality_ops.checks_from_specs(tables.check_specs(spark, root)))
     return refresh.mart_build(spark, staged_sales(spark, root), work_root(spark, "marts"), checks)
+
+
+# Estimates -------------------------------------------------------------------------------------
+
+
+def approx_distinct_skus(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_distinct_skus(staged_sales(spark, root))
+
+
+def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_price_quantiles(staged_sales(spark, root))
+
+
+def approx_delivery_lag_median(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_delivery_lag_median(staged_sales(spark, root))
+
+
+def frequent_skus(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.frequent_skus(staged_sales(spark, root))
+
+
+def sampled_revenue_estimate(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.sampled_revenue_estimate(staged_sales(spark, root))
+
+
+def price_elasticity_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.price_elasticity_by_category(staged_sales(spark, root))

@@ -722,3 +722,21 @@ SELECT parsed_date AS sale_date, channel AS sales_channel, region, count(*) AS l
 FROM current_lines
 WHERE parsed_date IS NOT NULL AND parsed_date >= batch_date - 7
 GROUP BY 1, 2, 3"""
+
+
+# Estimates ---------------------------------------------------------------------------------------
+
+PRICE_ELASTICITY_BY_CATEGORY = _with(ENRICHED, STAGED) + """,
+counted AS (
+  SELECT category, ln(price) AS x, ln(CAST(sales_quantity AS DOUBLE)) AS y
+  FROM staged WHERE sales_quantity > 0 AND price > 0
+), m AS (
+  SELECT category, count(*) AS n_rows, avg(x) AS mx, avg(y) AS my,
+    var_pop(x) AS vx, var_pop(y) AS vy, covar_pop(x, y) AS cxy
+  FROM counted GROUP BY category
+)
+SELECT category, n_rows,
+  CASE WHEN n_rows >= 2 AND vx > 0 THEN cxy / vx END AS elasticity,
+  CASE WHEN n_rows >= 2 AND vx > 0 THEN my - cxy / vx * mx END AS intercept,
+  CASE WHEN n_rows >= 2 AND vx > 0 AND vy > 0 THEN cxy * cxy / (vx * vy) END AS r_squared
+FROM m"""

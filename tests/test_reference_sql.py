@@ -71,6 +71,7 @@ CASES = {
     "batch_version_totals": ref.BATCH_VERSION_TOTALS,
     "drop_ingest": ref.DROP_INGEST,
     "stream_daily_revenue": ref.STREAM_DAILY_REVENUE,
+    "price_elasticity_by_category": ref.PRICE_ELASTICITY_BY_CATEGORY,
 }
 
 ORDERED = {"calendar_dimension"}
