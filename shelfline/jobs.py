@@ -19,6 +19,7 @@ from shelfline.plans import (
     drops,
     estimates,
     incremental,
+    learning,
     models,
     quality,
     refresh,
@@ -441,3 +442,22 @@ def sampled_revenue_estimate(spark: SparkSession, root: str) -> DataFrame:
 
 def price_elasticity_by_category(spark: SparkSession, root: str) -> DataFrame:
     return estimates.price_elasticity_by_category(staged_sales(spark, root))
+
+
+# Forecasts and learned models ------------------------------------------------------------------
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return learning.demand_forecast(staged_sales(spark, root))
+
+
+def promo_uplift_model(spark: SparkSession, root: str) -> DataFrame:
+    return learning.promo_uplift_model(staged_sales(spark, root))
+
+
+def stockout_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    return learning.stockout_risk_model(staged_sales(spark, root))
+
+
+def sku_demand_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return learning.sku_demand_clusters(staged_sales(spark, root))
