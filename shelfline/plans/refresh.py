@@ -8,6 +8,7 @@ marts in place, and a rerun on the same input yields the same tables and report.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -76,21 +77,39 @@ def _stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.parquet(path).select(*[F.col(c).cast(like.schema[c].dataType) for c in like.columns])
 
 
+def _levels(graph) -> list[list[str]]:
+    """Models grouped so that each group depends only on earlier groups."""
+    done: set[str] = set()
+    levels: list[list[str]] = []
+    while len(done) < len(graph):
+        ready = [n for n, (deps, _, _) in graph.items() if n not in done and all(d in done for d in deps)]
+        levels.append(ready)
+        done.update(ready)
+    return levels
+
+
 def build_models(spark: SparkSession, enriched_path: str, store: str, run: str) -> tuple[dict[str, str], dict[str, int], dict[str, DataFrame]]:
     """Write a version of every model; each is built from the stored version of its input.
 
-    Building from stored inputs cuts the lineage: the four marts read the staged rows once
-    written instead of recomputing them from the feed four times.
+    Building from stored inputs cuts the lineage: the marts read the staged rows once written
+    instead of recomputing them from the feed. Models whose inputs are ready are submitted as
+    concurrent Spark jobs, so small aggregations share the executors instead of queueing.
     """
     paths: dict[str, str] = {}
     counts: dict[str, int] = {}
     frames: dict[str, DataFrame] = {}
-    for name, (deps, build, layout) in MODEL_GRAPH.items():
-        df = models.stage_sales(spark.read.parquet(enriched_path)) if build is None else build(frames[deps[0]])
+
+    def build(name: str) -> tuple[str, str, int, DataFrame]:
+        deps, make, layout = MODEL_GRAPH[name]
+        df = models.stage_sales(spark.read.parquet(enriched_path)) if make is None else make(frames[deps[0]])
         path = catalog.version_path(store, name, run)
-        counts[name] = _write_model(df, name, path, layout, run)
-        paths[name] = path
-        frames[name] = _stored(spark, path, df)
+        rows = _write_model(df, name, path, layout, run)
+        return name, path, rows, _stored(spark, path, df)
+
+    with ThreadPoolExecutor(max_workers=len(MODEL_GRAPH)) as pool:
+        for level in _levels(MODEL_GRAPH):
+            for name, path, rows, frame in pool.map(build, level):
+                paths[name], counts[name], frames[name] = path, rows, frame
     return paths, counts, frames
 
 
