@@ -251,8 +251,11 @@ def weekend_uplift_by_channel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _models_by_name(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Lazy frames of every model a check may name."""
-    staged = staged_sales(spark, root)
+    return _models_over(spark, root, staged_sales(spark, root))
+
+
+def _models_over(spark: SparkSession, root: str, staged: DataFrame) -> dict[str, DataFrame]:
+    """Lazy frames of every model a check may name, built on the given staged rows."""
     daily = models.daily_channel_sales(staged)
     eff = models.promotion_effectiveness(staged)
     return {
@@ -268,8 +271,19 @@ def _models_by_name(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def quality_suite(spark: SparkSession, root: str) -> DataFrame:
+    """Evaluate every declared check; the staged rows are computed once for all of the models.
+
+    The report has one row per declared check, so it is collected, which lets the cached staged
+    rows be released as soon as the checks have run. A lost cache block is recomputed from the
+    feed, so the cache is only a speed-up.
+    """
     checks = quality_ops.checks_from_specs(tables.check_specs(spark, root))
-    return quality_ops.evaluate_checks(spark, _models_by_name(spark, root), checks)
+    staged = staged_sales(spark, root).persist()
+    try:
+        rows = quality_ops.evaluate_checks(spark, _models_over(spark, root, staged), checks).collect()
+    finally:
+        staged.unpersist()
+    return spark.createDataFrame(rows, quality_ops.REPORT_SCHEMA + ", status string")
 
 
 def sale_id_uniqueness(spark: SparkSession, root: str) -> DataFrame:

@@ -48,8 +48,18 @@ def apply_drops(
     known = all_drops if landed_until is None else all_drops.where(F.col("landed_at") <= F.lit(landed_until))
     landed = known if landed_after is None else known.where(F.col("landed_at") > F.lit(landed_after))
     months = touched_months(landed, known)
-    merged = drops.history_merge(history, drops.drop_current_rows(known))
-    in_months = merged.withColumn("sale_month", month_start(F.col("sale_date"))).join(months, "sale_month", "left_semi")
-    rebuilt = models.sales_summary(models.daily_channel_sales(in_months)).select(*SUMMARY_COLUMNS)
+    # An increment touches a handful of calendar months; as literals they reach the Parquet scan
+    # of the history as a date range plus a month list, so untouched months are skipped by the
+    # row-group statistics (or by partition pruning when the history is stored by month).
+    touched = sorted(r["sale_month"] for r in months.collect())
+    if not touched:
+        return months
+    first, last = touched[0], touched[-1]
+    in_touched = (
+        F.col("sale_date").between(F.lit(first), F.last_day(F.lit(last)))
+        & month_start(F.col("sale_date")).isin(touched)
+    )
+    merged = drops.history_merge(history.where(in_touched), drops.drop_current_rows(known))
+    rebuilt = models.sales_summary(models.daily_channel_sales(merged.where(in_touched))).select(*SUMMARY_COLUMNS)
     catalog.write_month_partitioned(rebuilt, summary_path, only_written_months=True, **layout)
     return months
