@@ -122,27 +122,24 @@ def raw_column_profile(raw: DataFrame, columns: Sequence[str] = FEED_COLUMNS) ->
 
 
 def canonical_dimension_values(raw: DataFrame, canon: Mapping[str, Sequence[str]] = CANONICAL_VALUES) -> DataFrame:
-    """Each raw spelling of channel and region with its canonical value (case and edge space ignored)."""
-    parts = []
-    for column, values in canon.items():
-        lookup = F.create_map(*[x for v in values for x in (F.lit(v.lower()), F.lit(v))])
-        counts = (
-            raw.where(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("raw_value"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-        )
-        parts.append(
-            counts.select(
-                F.lit(column).alias("column_name"),
-                "raw_value",
-                F.element_at(lookup, F.lower(trim_space(F.col("raw_value")))).alias("canonical_value"),
-                "rows",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Each raw spelling of channel and region with its canonical value (case and edge space ignored).
+
+    Both columns are unpivoted in one pass and counted per spelling, then each distinct spelling
+    is looked up in a literal map of lower-cased canonical values.
+    """
+    cells = raw.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in canon]))
+    )
+    counts = (
+        cells.where(F.col("raw_value").isNotNull())
+        .groupBy("column_name", "raw_value")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    lookup = F.create_map(
+        *[x for column, values in canon.items() for v in values for x in (F.lit(f"{column}:{v.lower()}"), F.lit(v))]
+    )
+    key = F.concat(F.col("column_name"), F.lit(":"), F.lower(trim_space(F.col("raw_value"))))
+    return counts.select("column_name", "raw_value", F.element_at(lookup, key).alias("canonical_value"), "rows")
 
 
 def revenue_reconciliation(staged: DataFrame, daily: DataFrame, summary: DataFrame, rel_tol: float = 1e-9) -> DataFrame:

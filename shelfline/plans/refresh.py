@@ -57,11 +57,23 @@ def load_raw(spark: SparkSession, landing_dir: str, store: str, run: str) -> Loa
 
 def enrich_stored(spark: SparkSession, raw_path: str, store: str, run: str) -> Load:
     """Enrich a stored raw version into a new processed-table version and publish it."""
-    enriched = models.enrich_sales(spark.read.parquet(raw_path))
+    return enrich_table(spark, raw_path, store, run)[0]
+
+
+def enrich_table(spark: SparkSession, input_path: str, store: str, run: str | None = None) -> tuple[Load, int]:
+    """Enrich the raw table at `input_path` into a new, published processed-table version.
+
+    Returns the load (folder, rows written, schema) and the rows read. Both counts are observed
+    during the single write job, so the input is scanned once.
+    """
+    run = run or run_id()
+    read_obs = Observation(f"enrich-read-{run}")
+    raw = spark.read.parquet(input_path).observe(read_obs, F.count(F.lit(1)).alias("rows"))
+    enriched = models.enrich_sales(raw)
     path = catalog.version_path(store, "sales_enrichment", run)
     rows = write_observed(enriched, path, f"enriched-{run}")
     catalog.publish(spark, store, {"sales_enrichment": path}, run)
-    return Load(path, rows, enriched.schema.simpleString())
+    return Load(path, rows, enriched.schema.simpleString()), int(read_obs.get["rows"])
 
 
 def _write_model(df: DataFrame, name: str, path: str, layout, run: str) -> int:
