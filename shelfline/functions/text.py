@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column
@@ -38,3 +39,10 @@ def trim_space(c: Column) -> Column:
 def is_blank(c: Column) -> Column:
     """True for an empty value or one made only of space, tab, newline or carriage return."""
     return c.rlike(r"^[ \t\n\r]*$")
+
+
+def canonical_spelling(c: Column, canonical: Sequence[str]) -> Column:
+    """The canonical value equal to `c` once edge white space is trimmed and case ignored; NULL
+    when none matches."""
+    lookup = F.create_map(*[x for v in canonical for x in (F.lit(v.lower()), F.lit(v))])
+    return F.element_at(lookup, F.lower(trim_space(c)))

@@ -475,3 +475,9 @@ def stockout_risk_model(spark: SparkSession, root: str) -> DataFrame:
 
 def sku_demand_clusters(spark: SparkSession, root: str) -> DataFrame:
     return learning.sku_demand_clusters(staged_sales(spark, root))
+
+
+def canonical_sales_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The daily sales fact with channel and region spellings mapped to their canonical values,
+    so variant spellings do not split the dashboard's groups."""
+    return models.sales_summary(models.daily_channel_sales(quality.with_canonical_dimensions(staged_sales(spark, root))))

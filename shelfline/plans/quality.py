@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.text import is_blank, nfc_trim, trim_space
+from shelfline.functions.text import canonical_spelling, is_blank, nfc_trim, trim_space
 from shelfline.operators.quality import freshness_status
 from shelfline.schemas import FEED_COLUMNS
 
@@ -142,6 +142,18 @@ def canonical_dimension_values(raw: DataFrame, canon: Mapping[str, Sequence[str]
     return counts.select("column_name", "raw_value", F.element_at(lookup, key).alias("canonical_value"), "rows")
 
 
+def with_canonical_dimensions(staged: DataFrame, canon: Mapping[str, Sequence[str]] = CANONICAL_VALUES) -> DataFrame:
+    """Staged rows with channel and region spellings replaced by their canonical values.
+
+    A spelling that matches no canonical value once trimmed and case-folded (a stray label, a
+    NULL) is kept as it is.
+    """
+    columns = {"channel": "sales_channel", "region": "region"}
+    return staged.withColumns(
+        {columns[c]: F.coalesce(canonical_spelling(F.col(columns[c]), values), F.col(columns[c])) for c, values in canon.items()}
+    )
+
+
 def revenue_reconciliation(staged: DataFrame, daily: DataFrame, summary: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
     """Per sale day, revenue and transactions of staged rows, the category aggregate and the summary."""
     s = staged.groupBy("sale_date").agg(

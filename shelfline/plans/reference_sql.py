@@ -740,3 +740,23 @@ SELECT category, n_rows,
   CASE WHEN n_rows >= 2 AND vx > 0 THEN my - cxy / vx * mx END AS intercept,
   CASE WHEN n_rows >= 2 AND vx > 0 AND vy > 0 THEN cxy * cxy / (vx * vy) END AS r_squared
 FROM m"""
+
+
+# The staged rows with channel and region spellings mapped to their canonical values.
+CANONICAL_STAGED = """
+canon_staged AS (
+  SELECT * REPLACE (
+    CASE lower(regexp_replace(sales_channel, '^\\s+|\\s+$', '', 'g'))
+      WHEN 'retail' THEN 'Retail' WHEN 'discount' THEN 'Discount'
+      WHEN 'online' THEN 'Online' WHEN 'wholesale' THEN 'Wholesale'
+      ELSE sales_channel END AS sales_channel,
+    CASE lower(regexp_replace(region, '^\\s+|\\s+$', '', 'g'))
+      WHEN 'north' THEN 'North' WHEN 'south' THEN 'South'
+      WHEN 'central' THEN 'Central' WHEN 'west' THEN 'West'
+      ELSE region END AS region)
+  FROM staged
+)"""
+
+CANONICAL_SALES_SUMMARY = _with(
+    ENRICHED, STAGED, CANONICAL_STAGED, DAILY.replace("FROM staged", "FROM canon_staged"), SUMMARY
+) + "SELECT * FROM summary"

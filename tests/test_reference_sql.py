@@ -72,6 +72,7 @@ CASES = {
     "drop_ingest": ref.DROP_INGEST,
     "stream_daily_revenue": ref.STREAM_DAILY_REVENUE,
     "price_elasticity_by_category": ref.PRICE_ELASTICITY_BY_CATEGORY,
+    "canonical_sales_summary": ref.CANONICAL_SALES_SUMMARY,
 }
 
 ORDERED = {"calendar_dimension"}
