@@ -11,7 +11,8 @@ no try_divide, hence `dayofweek(d) + 1`, the BIGINT casts and `nullif(b, 0)`.
 from __future__ import annotations
 
 
-def _with(*ctes: str) -> str:
+def with_ctes(*ctes: str) -> str:
+    """Join CTE definitions into one WITH clause."""
     return "WITH " + ",\n".join(ctes) + "\n"
 
 
@@ -114,34 +115,34 @@ impact AS (
   )
 )"""
 
-SALES_ENRICHMENT = _with(ENRICHED) + "SELECT * FROM enriched"
+SALES_ENRICHMENT = with_ctes(ENRICHED) + "SELECT * FROM enriched"
 
-SALES_STAGING = _with(ENRICHED, STAGED) + "SELECT * FROM staged"
+SALES_STAGING = with_ctes(ENRICHED, STAGED) + "SELECT * FROM staged"
 
-DAILY_CHANNEL_SALES = _with(ENRICHED, STAGED, DAILY) + "SELECT * FROM daily"
+DAILY_CHANNEL_SALES = with_ctes(ENRICHED, STAGED, DAILY) + "SELECT * FROM daily"
 
-PROMOTION_EFFECTIVENESS = _with(ENRICHED, STAGED, EFFECTIVENESS) + "SELECT * FROM effectiveness"
+PROMOTION_EFFECTIVENESS = with_ctes(ENRICHED, STAGED, EFFECTIVENESS) + "SELECT * FROM effectiveness"
 
-SALES_SUMMARY = _with(ENRICHED, STAGED, DAILY, SUMMARY) + "SELECT * FROM summary"
+SALES_SUMMARY = with_ctes(ENRICHED, STAGED, DAILY, SUMMARY) + "SELECT * FROM summary"
 
-PROMOTION_IMPACT = _with(ENRICHED, STAGED, EFFECTIVENESS, IMPACT) + """
+PROMOTION_IMPACT = with_ctes(ENRICHED, STAGED, EFFECTIVENESS, IMPACT) + """
 SELECT category, brand, sales_channel, year, month, avg_qty_with_promo, avg_qty_without_promo,
   avg_rev_with_promo, avg_rev_without_promo, report_month, quantity_lift_pct, revenue_lift_pct
 FROM impact"""
 
-PRODUCT_DIMENSION = _with(ENRICHED, STAGED) + """
+PRODUCT_DIMENSION = with_ctes(ENRICHED, STAGED) + """
 SELECT sku, brand, segment, category, pack_type,
   min(sale_date) AS first_seen, max(sale_date) AS last_seen, count(DISTINCT sale_date) AS active_days
 FROM staged
 GROUP BY sku, brand, segment, category, pack_type"""
 
-CALENDAR_DIMENSION = _with(ENRICHED, STAGED) + """
+CALENDAR_DIMENSION = with_ctes(ENRICHED, STAGED) + """
 SELECT DISTINCT sale_date, year, month, quarter, week_of_year, day_of_week, is_weekend,
   strftime(sale_date, '%B') AS month_name, strftime(sale_date, '%A') AS day_name
 FROM staged
 ORDER BY sale_date"""
 
-KPI_SCORECARDS = _with(ENRICHED, STAGED, DAILY, SUMMARY) + """
+KPI_SCORECARDS = with_ctes(ENRICHED, STAGED, DAILY, SUMMARY) + """
 SELECT sum(total_revenue) AS total_revenue,
   CAST(sum(total_transactions) AS BIGINT) AS transactions,
   CAST(sum(total_quantity_sold) AS BIGINT) AS units_sold,
@@ -150,37 +151,37 @@ SELECT sum(total_revenue) AS total_revenue,
   avg(avg_unit_price) AS avg_unit_price
 FROM summary"""
 
-REVENUE_TREND_MONTHLY = _with(ENRICHED, STAGED, DAILY, SUMMARY) + """
+REVENUE_TREND_MONTHLY = with_ctes(ENRICHED, STAGED, DAILY, SUMMARY) + """
 SELECT CAST(date_trunc('month', sale_date) AS DATE) AS period_start, sales_channel,
   sum(total_revenue) AS revenue
 FROM summary
 GROUP BY 1, 2"""
 
-REVENUE_TREND_WEEKLY = _with(ENRICHED, STAGED, DAILY, SUMMARY) + """
+REVENUE_TREND_WEEKLY = with_ctes(ENRICHED, STAGED, DAILY, SUMMARY) + """
 SELECT CAST(date_trunc('week', sale_date) AS DATE) AS period_start, sales_channel,
   sum(total_revenue) AS revenue
 FROM summary
 GROUP BY 1, 2"""
 
-PROMO_REVENUE_SHARE = _with(ENRICHED, STAGED, DAILY, SUMMARY) + """
+PROMO_REVENUE_SHARE = with_ctes(ENRICHED, STAGED, DAILY, SUMMARY) + """
 SELECT sales_channel, sum(promo_revenue) AS promo_revenue, sum(total_revenue) AS total_revenue,
   sum(promo_revenue) / nullif(sum(total_revenue), 0) AS share
 FROM summary
 GROUP BY sales_channel"""
 
-PROMO_LIFT_BY_CATEGORY = _with(ENRICHED, STAGED, EFFECTIVENESS, IMPACT) + """
+PROMO_LIFT_BY_CATEGORY = with_ctes(ENRICHED, STAGED, EFFECTIVENESS, IMPACT) + """
 SELECT category, avg(avg_rev_with_promo) AS avg_rev_with_promo,
   avg(avg_rev_without_promo) AS avg_rev_without_promo
 FROM impact
 GROUP BY category"""
 
-DASHBOARD_FILTER = _with(ENRICHED, STAGED, DAILY, SUMMARY) + """
+DASHBOARD_FILTER = with_ctes(ENRICHED, STAGED, DAILY, SUMMARY) + """
 SELECT * FROM summary
 WHERE sale_date BETWEEN DATE '2023-03-01' AND DATE '2023-08-31'
   AND sales_channel IN ('Retail', 'Online')
   AND region IN ('North', 'West')"""
 
-CHANNEL_GROWTH = _with(ENRICHED, STAGED, DAILY, SUMMARY) + """,
+CHANNEL_GROWTH = with_ctes(ENRICHED, STAGED, DAILY, SUMMARY) + """,
 yearly AS (
   SELECT CAST(year(sale_date) AS INTEGER) AS year, region, sales_channel, sum(total_revenue) AS revenue
   FROM summary GROUP BY 1, 2, 3
@@ -194,7 +195,7 @@ LEFT JOIN yearly p
  AND p.region IS NOT DISTINCT FROM y.region
  AND p.sales_channel IS NOT DISTINCT FROM y.sales_channel"""
 
-PROMO_RESPONSE_RANKING = _with(ENRICHED, STAGED, EFFECTIVENESS, IMPACT) + """,
+PROMO_RESPONSE_RANKING = with_ctes(ENRICHED, STAGED, EFFECTIVENESS, IMPACT) + """,
 means AS (
   SELECT category,
     avg(avg_qty_with_promo) AS qw, avg(avg_qty_without_promo) AS qb,
@@ -210,7 +211,7 @@ SELECT category, qty_lift, rev_lift,
   CASE WHEN rev_lift IS NOT NULL THEN CAST(dense_rank() OVER (ORDER BY rev_lift DESC NULLS LAST) AS INTEGER) END AS rank
 FROM lifts"""
 
-SEASONAL_DEMAND = _with(ENRICHED, STAGED, DAILY, SUMMARY) + """,
+SEASONAL_DEMAND = with_ctes(ENRICHED, STAGED, DAILY, SUMMARY) + """,
 daily_qty AS (
   SELECT region, sale_date, sum(total_quantity_sold) AS qty FROM summary GROUP BY 1, 2
 ), monthly AS (
@@ -221,7 +222,7 @@ SELECT region, month, mean_daily_qty,
   mean_daily_qty / nullif(avg(mean_daily_qty) OVER (PARTITION BY region), 0) AS seasonal_index
 FROM monthly"""
 
-DELIVERY_HEALTH = _with(ENRICHED, STAGED) + """
+DELIVERY_HEALTH = with_ctes(ENRICHED, STAGED) + """
 SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month_start, region,
   count(*) AS rows,
   avg(delivery_lag) AS mean_lag,
@@ -229,7 +230,7 @@ SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month_start, region,
 FROM staged
 GROUP BY 1, 2"""
 
-TOP_SKUS_BY_REGION = _with(ENRICHED, STAGED) + """,
+TOP_SKUS_BY_REGION = with_ctes(ENRICHED, STAGED) + """,
 rev AS (
   SELECT region, year, sku, sum(revenue) AS revenue FROM staged GROUP BY 1, 2, 3
 )
@@ -239,19 +240,19 @@ SELECT * FROM (
   FROM rev WHERE revenue IS NOT NULL
 ) WHERE rank <= 10"""
 
-BRAND_SHARE_OF_CATEGORY = _with(ENRICHED, STAGED) + """,
+BRAND_SHARE_OF_CATEGORY = with_ctes(ENRICHED, STAGED) + """,
 rev AS (SELECT year, category, brand, sum(revenue) AS revenue FROM staged GROUP BY 1, 2, 3)
 SELECT year, category, brand, revenue,
   revenue / nullif(sum(revenue) OVER (PARTITION BY year, category), 0) AS share
 FROM rev"""
 
-CATEGORY_MIX_BY_REGION = _with(ENRICHED, STAGED) + """,
+CATEGORY_MIX_BY_REGION = with_ctes(ENRICHED, STAGED) + """,
 rev AS (SELECT region, year, category, sum(revenue) AS revenue FROM staged GROUP BY 1, 2, 3)
 SELECT region, year, category, revenue,
   revenue / nullif(sum(revenue) OVER (PARTITION BY region, year), 0) AS share
 FROM rev"""
 
-CHANNEL_REVENUE_PIVOT = _with(ENRICHED, STAGED, DAILY, SUMMARY) + """
+CHANNEL_REVENUE_PIVOT = with_ctes(ENRICHED, STAGED, DAILY, SUMMARY) + """
 SELECT region, CAST(date_trunc('month', sale_date) AS DATE) AS month_start,
   sum(total_revenue) FILTER (WHERE sales_channel = 'Retail') AS retail_revenue,
   sum(total_revenue) FILTER (WHERE sales_channel = 'Discount') AS discount_revenue,
@@ -263,7 +264,7 @@ SELECT region, CAST(date_trunc('month', sale_date) AS DATE) AS month_start,
 FROM summary
 GROUP BY 1, 2"""
 
-REVENUE_PARETO_SKUS = _with(ENRICHED, STAGED) + """,
+REVENUE_PARETO_SKUS = with_ctes(ENRICHED, STAGED) + """,
 rev AS (
   SELECT category, sku, sum(revenue) AS revenue FROM staged GROUP BY 1, 2 HAVING sum(revenue) > 0
 ), ranked AS (
@@ -278,7 +279,7 @@ rev AS (
 )
 SELECT category, sku, revenue, rank, cumulative_share FROM ranked WHERE share_before < 0.8"""
 
-PROMO_UPLIFT_BY_SKU = _with(ENRICHED, STAGED) + """
+PROMO_UPLIFT_BY_SKU = with_ctes(ENRICHED, STAGED) + """
 SELECT sku,
   count(*) FILTER (WHERE has_promotion) AS promo_rows,
   count(*) FILTER (WHERE NOT has_promotion) AS base_rows,
@@ -289,13 +290,13 @@ SELECT sku,
 FROM staged
 GROUP BY sku"""
 
-PROMO_FREQUENCY_BY_SKU = _with(ENRICHED, STAGED) + """
+PROMO_FREQUENCY_BY_SKU = with_ctes(ENRICHED, STAGED) + """
 SELECT sku, year, count(*) AS rows, count(*) FILTER (WHERE has_promotion) AS promo_rows,
   CAST(count(*) FILTER (WHERE has_promotion) AS DOUBLE) / count(*) AS promo_share
 FROM staged
 GROUP BY sku, year"""
 
-SELL_THROUGH_BY_SKU_MONTH = _with(ENRICHED, STAGED) + """
+SELL_THROUGH_BY_SKU_MONTH = with_ctes(ENRICHED, STAGED) + """
 SELECT sku, CAST(date_trunc('month', sale_date) AS DATE) AS month_start,
   CAST(sum(sales_quantity) AS BIGINT) AS units_sold, CAST(sum(delivered_qty) AS BIGINT) AS delivered,
   CAST(sum(sales_quantity) AS DOUBLE) / nullif(CAST(sum(delivered_qty) AS DOUBLE), 0) AS sell_through
@@ -303,13 +304,13 @@ FROM staged
 WHERE sales_quantity IS NOT NULL AND delivered_qty IS NOT NULL
 GROUP BY 1, 2"""
 
-DELIVERY_LAG_DISTRIBUTION = _with(ENRICHED, STAGED) + """,
+DELIVERY_LAG_DISTRIBUTION = with_ctes(ENRICHED, STAGED) + """,
 c AS (
   SELECT region, delivery_lag, count(*) AS rows FROM staged WHERE delivery_lag IS NOT NULL GROUP BY 1, 2
 )
 SELECT region, delivery_lag, rows, rows / sum(rows) OVER (PARTITION BY region) AS share FROM c"""
 
-TRAILING_7DAY_REVENUE = _with(ENRICHED, STAGED, DAILY, SUMMARY) + """
+TRAILING_7DAY_REVENUE = with_ctes(ENRICHED, STAGED, DAILY, SUMMARY) + """
 SELECT a.sale_date, a.sales_channel, a.region,
   sum(b.total_revenue) AS revenue_7d,
   sum(b.total_revenue) / 7.0 AS avg_7d,
@@ -321,7 +322,7 @@ JOIN summary b
  AND b.sale_date BETWEEN a.sale_date - INTERVAL 6 DAY AND a.sale_date
 GROUP BY 1, 2, 3"""
 
-YEAR_OVER_YEAR_MONTHLY = _with(ENRICHED, STAGED, DAILY, SUMMARY) + """,
+YEAR_OVER_YEAR_MONTHLY = with_ctes(ENRICHED, STAGED, DAILY, SUMMARY) + """,
 m AS (
   SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month_start, sales_channel,
     sum(total_revenue) AS revenue
@@ -334,7 +335,7 @@ LEFT JOIN m p
   ON p.month_start = CAST(a.month_start - INTERVAL 12 MONTH AS DATE)
  AND p.sales_channel IS NOT DISTINCT FROM a.sales_channel"""
 
-CUMULATIVE_REVENUE_YTD = _with(ENRICHED, STAGED, DAILY, SUMMARY) + """,
+CUMULATIVE_REVENUE_YTD = with_ctes(ENRICHED, STAGED, DAILY, SUMMARY) + """,
 d AS (
   SELECT sales_channel, sale_date, sum(total_revenue) AS daily_revenue FROM summary GROUP BY 1, 2
 )
@@ -343,7 +344,7 @@ SELECT sales_channel, sale_date, daily_revenue,
                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ytd_revenue
 FROM d"""
 
-SALES_ANOMALY_DAYS = _with(ENRICHED, STAGED, DAILY, SUMMARY) + """,
+SALES_ANOMALY_DAYS = with_ctes(ENRICHED, STAGED, DAILY, SUMMARY) + """,
 scored AS (
   SELECT a.sale_date, a.sales_channel, a.region, a.total_revenue,
     count(b.total_revenue) AS n, avg(b.total_revenue) AS baseline_mean,
@@ -361,7 +362,7 @@ FROM scored
 WHERE total_revenue IS NOT NULL AND n >= 14 AND baseline_sd > 0
   AND abs((total_revenue - baseline_mean) / baseline_sd) > 3"""
 
-STOCKOUT_STREAKS = _with(ENRICHED, STAGED) + """,
+STOCKOUT_STREAKS = with_ctes(ENRICHED, STAGED) + """,
 days AS (SELECT DISTINCT sku, region, sale_date FROM staged WHERE stock_level <= 0),
 anchored AS (
   SELECT *, sale_date - CAST(row_number() OVER (PARTITION BY sku, region ORDER BY sale_date) AS INTEGER) AS anchor
@@ -372,7 +373,7 @@ FROM anchored
 GROUP BY sku, region, anchor
 HAVING count(*) >= 3"""
 
-PRICE_CHANGE_EVENTS = _with(ENRICHED, STAGED) + """,
+PRICE_CHANGE_EVENTS = with_ctes(ENRICHED, STAGED) + """,
 d AS (
   SELECT sku, sales_channel, region, sale_date, avg(price) AS price
   FROM staged GROUP BY 1, 2, 3, 4 HAVING avg(price) IS NOT NULL
@@ -388,7 +389,7 @@ SELECT sku, sales_channel, region, sale_date, prev_date, prev_price, price,
 FROM p
 WHERE prev_date IS NOT NULL AND abs(price / nullif(prev_price, 0) - 1) > 0.1"""
 
-PRICE_INDEX_BY_CATEGORY = _with(ENRICHED, STAGED) + """,
+PRICE_INDEX_BY_CATEGORY = with_ctes(ENRICHED, STAGED) + """,
 m AS (
   SELECT category, CAST(date_trunc('month', sale_date) AS DATE) AS month_start, avg(price) AS mean_price
   FROM staged GROUP BY 1, 2
@@ -400,7 +401,7 @@ SELECT m.category, m.month_start, m.mean_price, b.base_month,
   m.mean_price / nullif(b.base_price, 0) AS price_index
 FROM m LEFT JOIN b ON m.category IS NOT DISTINCT FROM b.category"""
 
-FIRST_SALE_COHORTS = _with(ENRICHED, STAGED) + """,
+FIRST_SALE_COHORTS = with_ctes(ENRICHED, STAGED) + """,
 c AS (
   SELECT sku, CAST(date_trunc('month', min(sale_date)) AS DATE) AS cohort_month FROM staged GROUP BY sku
 )
@@ -409,7 +410,7 @@ SELECT c.cohort_month, CAST(date_trunc('month', s.sale_date) AS DATE) AS month_s
 FROM staged s JOIN c ON s.sku = c.sku
 GROUP BY 1, 2"""
 
-WEEKEND_UPLIFT_BY_CHANNEL = _with(ENRICHED, STAGED, DAILY, SUMMARY) + """,
+WEEKEND_UPLIFT_BY_CHANNEL = with_ctes(ENRICHED, STAGED, DAILY, SUMMARY) + """,
 d AS (
   SELECT sales_channel, sale_date, sum(total_revenue) AS daily_revenue FROM summary GROUP BY 1, 2
 )
@@ -421,24 +422,24 @@ SELECT sales_channel,
 FROM d
 GROUP BY sales_channel"""
 
-SALE_ID_UNIQUENESS = _with(ENRICHED, STAGED) + """
+SALE_ID_UNIQUENESS = with_ctes(ENRICHED, STAGED) + """
 SELECT sale_id, count(*) AS n FROM staged WHERE sale_id IS NOT NULL GROUP BY sale_id HAVING count(*) >= 2"""
 
-NULL_REVENUE_QUARANTINE = _with(ENRICHED, STAGED) + """
+NULL_REVENUE_QUARANTINE = with_ctes(ENRICHED, STAGED) + """
 SELECT *,
   CASE WHEN sales_quantity IS NULL AND price IS NULL THEN 'no_quantity_no_price'
        WHEN sales_quantity IS NULL THEN 'no_quantity'
        WHEN price IS NULL THEN 'no_price' END AS reason
 FROM staged WHERE revenue IS NULL"""
 
-NEGATIVE_VALUE_QUARANTINE = _with(ENRICHED, STAGED) + """
+NEGATIVE_VALUE_QUARANTINE = with_ctes(ENRICHED, STAGED) + """
 SELECT *,
   CASE WHEN sales_quantity < 0 THEN 'negative_quantity'
        WHEN price < 0 THEN 'negative_price'
        ELSE 'negative_stock' END AS reason
 FROM staged WHERE sales_quantity < 0 OR price < 0 OR stock_level < 0"""
 
-SOURCE_FRESHNESS = _with(ENRICHED) + """,
+SOURCE_FRESHNESS = with_ctes(ENRICHED) + """,
 spec AS (SELECT warn_after_days, error_after_days FROM check_specs WHERE check_type = 'freshness'
          ORDER BY check_id LIMIT 1),
 latest AS (SELECT max(sale_date) AS latest_sale_date FROM enriched)
@@ -455,7 +456,7 @@ FROM sales_feed
 GROUP BY ALL
 HAVING count(*) >= 2"""
 
-PACK_TYPE_KEY_CONFLICTS = _with(ENRICHED, STAGED) + """
+PACK_TYPE_KEY_CONFLICTS = with_ctes(ENRICHED, STAGED) + """
 SELECT sale_id, any_value(sale_date) AS sale_date, any_value(sku) AS sku,
   any_value(sales_channel) AS sales_channel, any_value(region) AS region,
   list_sort(list_distinct(list(pack_type))) AS pack_types,
@@ -494,7 +495,7 @@ LEFT JOIN canon c
   ON c.column_name = r.column_name
  AND lower(regexp_replace(r.raw_value, '^\\s+|\\s+$', '', 'g')) = lower(c.value)"""
 
-REVENUE_RECONCILIATION = _with(ENRICHED, STAGED, DAILY, SUMMARY) + """,
+REVENUE_RECONCILIATION = with_ctes(ENRICHED, STAGED, DAILY, SUMMARY) + """,
 s AS (SELECT sale_date, count(*) AS staged_rows, sum(revenue) AS staged_revenue FROM staged GROUP BY 1),
 d AS (SELECT sale_date, sum(total_revenue) AS channel_revenue FROM daily GROUP BY 1),
 m AS (SELECT sale_date, sum(total_revenue) AS summary_revenue,
@@ -518,7 +519,7 @@ normalized AS (
   FROM staged
 )"""
 
-REBRANDED_SKUS = _with(ENRICHED, STAGED, _NORMALIZED) + """,
+REBRANDED_SKUS = with_ctes(ENRICHED, STAGED, _NORMALIZED) + """,
 pairs AS (
   SELECT sku, brand, min(sale_date) AS first_day, max(sale_date) AS last_day
   FROM normalized WHERE NOT brand_null GROUP BY 1, 2
@@ -530,7 +531,7 @@ FROM pairs
 GROUP BY sku
 HAVING count(*) >= 2"""
 
-PRODUCT_ATTRIBUTE_HISTORY = _with(ENRICHED, STAGED, _NORMALIZED) + """,
+PRODUCT_ATTRIBUTE_HISTORY = with_ctes(ENRICHED, STAGED, _NORMALIZED) + """,
 t AS (
   SELECT sku, brand, segment, category, min(sale_date) AS valid_from, count(*) AS rows
   FROM normalized WHERE NOT brand_null AND NOT segment_null AND NOT category_null
@@ -543,7 +544,7 @@ SELECT sku, brand, segment, category, valid_from,
 FROM t
 WINDOW w AS (PARTITION BY sku ORDER BY valid_from, brand, segment, category)"""
 
-MISSING_SALE_DAYS = _with(ENRICHED, STAGED) + """,
+MISSING_SALE_DAYS = with_ctes(ENRICHED, STAGED) + """,
 in_span AS (SELECT * FROM staged WHERE sale_date BETWEEN DATE '2022-01-01' AND DATE '2024-12-31'),
 pairs AS (SELECT DISTINCT sales_channel, region FROM in_span),
 days AS (SELECT CAST(d AS DATE) AS missing_date
@@ -592,7 +593,7 @@ check_results AS (
   WHERE c.check_type IN ('not_null', 'unique')
 )"""
 
-QUALITY_SUITE = _with(ENRICHED, STAGED, DAILY, SUMMARY, EFFECTIVENESS, IMPACT, CHECK_RESULTS) + """
+QUALITY_SUITE = with_ctes(ENRICHED, STAGED, DAILY, SUMMARY, EFFECTIVENESS, IMPACT, CHECK_RESULTS) + """
 SELECT check_id, model, column_name, check_type, CAST(failures AS BIGINT) AS failures,
   CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
 FROM check_results"""
@@ -620,7 +621,7 @@ current_lines AS (
   SELECT * FROM lines l WHERE version = (SELECT max(version) FROM lines m WHERE m.batch = l.batch)
 )"""
 
-DROP_CURRENT_ROWS = _with(DROP_LINES, CURRENT) + """
+DROP_CURRENT_ROWS = with_ctes(DROP_LINES, CURRENT) + """
 SELECT date, sku, brand, segment, category, channel, region, pack_type, price_unit, promotion_flag,
   delivery_days, stock_available, delivered_qty, units_sold, source_file, line_no, batch, version, landed_at
 FROM current_lines"""
@@ -653,14 +654,14 @@ merged AS (
   SELECT * FROM drop_staged
 )"""
 
-HISTORY_MERGE = _with(ENRICHED, STAGED, DROP_LINES, CURRENT, _DROP_STAGED, MERGED) + "SELECT * FROM merged"
+HISTORY_MERGE = with_ctes(ENRICHED, STAGED, DROP_LINES, CURRENT, _DROP_STAGED, MERGED) + "SELECT * FROM merged"
 
-INCREMENTAL_SALES_SUMMARY = _with(
+INCREMENTAL_SALES_SUMMARY = with_ctes(
     ENRICHED, STAGED, DROP_LINES, CURRENT, _DROP_STAGED, MERGED,
     DAILY.replace("FROM staged", "FROM merged"), SUMMARY,
 ) + "SELECT * FROM summary"
 
-LATE_ARRIVAL_REPORT = _with(DROP_LINES) + """
+LATE_ARRIVAL_REPORT = with_ctes(DROP_LINES) + """
 SELECT source_file, any_value(batch_date) AS batch_date, any_value(version) AS version,
   min(landed_at) AS first_landed_at,
   date_diff('microsecond', CAST(any_value(batch_date) AS TIMESTAMPTZ), min(landed_at)) / 3600000000.0 AS landing_delay_hours,
@@ -700,7 +701,7 @@ SELECT sender, latest_batch_date, CAST(DATE '2025-04-07' - latest_batch_date AS
        WHEN DATE '2025-04-07' - latest_batch_date > warn_after_days THEN 'warn' ELSE 'pass' END AS status
 FROM latest, spec"""
 
-BATCH_VERSION_TOTALS = _with(DROP_LINES) + """,
+BATCH_VERSION_TOTALS = with_ctes(DROP_LINES) + """,
 v AS (
   SELECT batch, version, count(*) AS lines, CAST(sum(units_sold) AS BIGINT) AS units,
     sum(units_sold * price_unit) FILTER (WHERE units_sold IS NOT NULL AND price_unit IS NOT NULL) AS revenue
@@ -710,13 +711,13 @@ SELECT batch, version, lines, units, revenue, version = max(version) OVER (PARTI
 FROM v
 QUALIFY count(*) OVER (PARTITION BY batch) > 1"""
 
-DROP_INGEST = _with(DROP_LINES) + """
+DROP_INGEST = with_ctes(DROP_LINES) + """
 SELECT parsed_date AS sale_date, sku, brand, segment, category, channel, region, pack_type, price_unit,
   promotion_flag, delivery_days, stock_available, delivered_qty, units_sold, source_file, line_no, landed_at
 FROM lines
 WHERE parsed_date IS NOT NULL"""
 
-STREAM_DAILY_REVENUE = _with(DROP_LINES, CURRENT) + """
+STREAM_DAILY_REVENUE = with_ctes(DROP_LINES, CURRENT) + """
 SELECT parsed_date AS sale_date, channel AS sales_channel, region, count(*) AS lines,
   CAST(sum(units_sold) AS BIGINT) AS units, sum(CAST(units_sold AS DOUBLE) * price_unit) AS revenue
 FROM current_lines
@@ -726,7 +727,7 @@ GROUP BY 1, 2, 3"""
 
 # Estimates ---------------------------------------------------------------------------------------
 
-PRICE_ELASTICITY_BY_CATEGORY = _with(ENRICHED, STAGED) + """,
+PRICE_ELASTICITY_BY_CATEGORY = with_ctes(ENRICHED, STAGED) + """,
 counted AS (
   SELECT category, ln(price) AS x, ln(CAST(sales_quantity AS DOUBLE)) AS y
   FROM staged WHERE sales_quantity > 0 AND price > 0
@@ -757,6 +758,6 @@ canon_staged AS (
   FROM staged
 )"""
 
-CANONICAL_SALES_SUMMARY = _with(
+CANONICAL_SALES_SUMMARY = with_ctes(
     ENRICHED, STAGED, CANONICAL_STAGED, DAILY.replace("FROM staged", "FROM canon_staged"), SUMMARY
 ) + "SELECT * FROM summary"

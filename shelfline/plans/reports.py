@@ -27,10 +27,21 @@ def top_skus_by_region(staged: DataFrame, n: int = 10) -> DataFrame:
 
 
 def share_of_parent(staged: DataFrame, parent: list[str], child: str) -> DataFrame:
-    """Revenue per (parent..., child) and its share of the parent's revenue."""
+    """Revenue per (parent..., child) and its share of the parent's revenue.
+
+    Parent totals are their own aggregate, joined back NULL-safely on the parent keys: the
+    parents are few, so the join is broadcast at run time, and no task has to hold every child
+    of a parent as a window would.
+    """
     revenue = staged.groupBy(*parent, child).agg(F.sum("revenue").alias("revenue"))
-    total = F.sum("revenue").over(Window.partitionBy(*parent))
-    return revenue.withColumn("share", safe_ratio(F.col("revenue"), total))
+    totals = revenue.groupBy(*parent).agg(F.sum("revenue").alias("_parent_revenue"))
+    totals = totals.select(*[F.col(p).alias(f"_p_{p}") for p in parent], "_parent_revenue")
+    cond = None
+    for p in parent:
+        c = F.col(p).eqNullSafe(F.col(f"_p_{p}"))
+        cond = c if cond is None else cond & c
+    joined = revenue.join(totals, cond, "left")
+    return joined.select(*parent, child, "revenue", safe_ratio(F.col("revenue"), F.col("_parent_revenue")).alias("share"))
 
 
 def brand_share_of_category(staged: DataFrame) -> DataFrame:
