@@ -6,7 +6,6 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from shelfline import jobs
@@ -46,11 +45,14 @@ def test_forecast_beats_held_out_weeks(staged):
 
 
 def test_stockout_model_ranks_held_out_days(staged):
-    scored = learning.stockout_risk_model(staged)
-    assert scored.count() > 0
-    auc = BinaryClassificationEvaluator(rawPredictionCol="stockout_probability", labelCol="y").evaluate(
-        scored.withColumn("y", F.col("stocked_out").cast("double"))
-    )
+    scored = learning.stockout_risk_model(staged).select("stockout_probability", "stocked_out").toPandas()
+    assert len(scored) > 0
+    # Area under the ROC curve as the rank statistic: the chance that a stocked-out day scores
+    # above a day without a stockout, ties counting half.
+    ranks = scored["stockout_probability"].rank()
+    positive = scored["stocked_out"].astype(bool)
+    n_pos, n_neg = int(positive.sum()), int((~positive).sum())
+    auc = (ranks[positive].sum() - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg)
     assert auc > 0.6
 
 
