@@ -1,0 +1 @@
+"""Reusable operators: data checks, ranking and Pareto prefixes, day runs and approximate aggregates."""

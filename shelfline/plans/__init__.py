@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame plans: the sales models, reports, drop-file logic, refresh and build."""
