@@ -271,19 +271,13 @@ def _models_over(spark: SparkSession, root: str, staged: DataFrame) -> dict[str,
 
 
 def quality_suite(spark: SparkSession, root: str) -> DataFrame:
-    """Evaluate every declared check; the staged rows are computed once for all of the models.
+    """Evaluate every declared check over the models it names.
 
-    The report has one row per declared check, so it is collected, which lets the cached staged
-    rows be released as soon as the checks have run. A lost cache block is recomputed from the
-    feed, so the cache is only a speed-up.
+    Each model is planned from the feed with only the columns its checks read, so the MD5 key is
+    computed only for the key checks; caching the full staged rows instead measured slower.
     """
     checks = quality_ops.checks_from_specs(tables.check_specs(spark, root))
-    staged = staged_sales(spark, root).persist()
-    try:
-        rows = quality_ops.evaluate_checks(spark, _models_over(spark, root, staged), checks).collect()
-    finally:
-        staged.unpersist()
-    return spark.createDataFrame(rows, quality_ops.REPORT_SCHEMA + ", status string")
+    return quality_ops.evaluate_checks(spark, _models_by_name(spark, root), checks)
 
 
 def sale_id_uniqueness(spark: SparkSession, root: str) -> DataFrame:
