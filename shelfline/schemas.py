@@ -41,9 +41,6 @@ FEED_SCHEMA = T.StructType(
     ]
 )
 
-# Landing metadata carried by each line of a daily drop file.
-DROP_META_COLUMNS = ("source_file", "line_no", "landed_at")
-
 DROP_SCHEMA = T.StructType(
     list(FEED_SCHEMA.fields)
     + [
@@ -53,19 +50,7 @@ DROP_SCHEMA = T.StructType(
     ]
 )
 
-CHECK_SPEC_SCHEMA = T.StructType(
-    [
-        T.StructField("check_id", T.LongType()),
-        T.StructField("model", T.StringType()),
-        T.StructField("column_name", T.StringType()),
-        T.StructField("check_type", T.StringType()),
-        T.StructField("warn_after_days", T.IntegerType()),
-        T.StructField("error_after_days", T.IntegerType()),
-        T.StructField("severity", T.StringType()),
-    ]
-)
-
-# Output column order of the staged sales model; reused by the quarantines and the merge.
+# Output column order of the staged sales model.
 STAGED_COLUMNS = (
     "sale_id",
     "sale_date",

@@ -29,13 +29,6 @@ def version_path(root: str, name: str, run: str) -> str:
     return f"{root.rstrip('/')}/{name}/v_{run}"
 
 
-def write_version(df: DataFrame, root: str, name: str, run: str) -> str:
-    """Write an unpartitioned table version; returns its folder."""
-    path = version_path(root, name, run)
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
 def write_month_partitioned(
     df: DataFrame,
     path: str,

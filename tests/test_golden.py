@@ -13,6 +13,7 @@ import tempfile
 import pytest
 
 from shelfline.plans import models
+from shelfline.schemas import STAGED_COLUMNS
 from shelfline.sources.feed_csv import FeedNotFound, feed_files, load_feed
 from tests.conftest import assert_same_rows
 
@@ -71,6 +72,7 @@ def test_row_counts(spark, landing, staged):
     enriched = models.enrich_sales(load_feed(spark, landing))
     assert enriched.count() == 9
     assert staged.count() == 8
+    assert staged.columns == list(STAGED_COLUMNS)
     assert models.daily_channel_sales(staged).count() == 7
     assert models.promotion_effectiveness(staged).count() == 6
 
