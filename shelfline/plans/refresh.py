@@ -101,30 +101,44 @@ def _levels(graph) -> list[list[str]]:
 
 
 def build_models(spark: SparkSession, enriched_path: str, store: str, run: str) -> tuple[dict[str, str], dict[str, int], dict[str, DataFrame]]:
-    """Write a version of every model; each is built from the stored version of its input.
-
-    Building from stored inputs cuts the lineage: the marts read the staged rows once written
-    instead of recomputing them from the feed. Models whose inputs are ready are submitted as
-    concurrent Spark jobs, so small aggregations share the executors instead of queueing.
+    """Write a version of every model built from a processed-table version.
+
+    Staging is a view: it is not written but defined over the processed version, whose folder
+    is what gets published under its name (`staged_view` reads it back). Every consumer reads
+    only the columns it needs from the processed table, and the MD5 key is computed only by the
+    key checks, which saves a full write of the staged rows. Its row count is observed while the
+    daily channel aggregate reads it. The other models are written and read back from storage,
+    which cuts their lineage; models whose inputs are ready are submitted as concurrent Spark
+    jobs, so small aggregations share the executors instead of queueing.
     """
-    paths: dict[str, str] = {}
+    paths: dict[str, str] = {"sales_staging": enriched_path}
     counts: dict[str, int] = {}
-    frames: dict[str, DataFrame] = {}
+    frames: dict[str, DataFrame] = {"sales_staging": staged_view(spark, enriched_path)}
+    staged_rows = Observation(f"sales_staging-{run}")
 
     def build(name: str) -> tuple[str, str, int, DataFrame]:
         deps, make, layout = MODEL_GRAPH[name]
-        df = models.stage_sales(spark.read.parquet(enriched_path)) if make is None else make(frames[deps[0]])
+        source = frames[deps[0]]
+        if name == "daily_channel_sales":
+            source = source.observe(staged_rows, F.count(F.lit(1)).alias("rows"))
+        df = make(source)
         path = catalog.version_path(store, name, run)
         rows = _write_model(df, name, path, layout, run)
         return name, path, rows, _stored(spark, path, df)
 
     with ThreadPoolExecutor(max_workers=len(MODEL_GRAPH)) as pool:
-        for level in _levels(MODEL_GRAPH):
+        for level in _levels(MODEL_GRAPH)[1:]:
             for name, path, rows, frame in pool.map(build, level):
                 paths[name], counts[name], frames[name] = path, rows, frame
+    counts["sales_staging"] = int(staged_rows.get["rows"])
     return paths, counts, frames
 
 
+def staged_view(spark: SparkSession, processed_path: str) -> DataFrame:
+    """The staging view over a processed-table version (the folder published as sales_staging)."""
+    return models.stage_sales(spark.read.parquet(processed_path))
+
+
 def full_refresh(spark: SparkSession, landing_dir: str, store: str, checks: list[Check]) -> DataFrame:
     """Run the whole daily build and return (table_name, row_count, published) per output.
 

@@ -58,7 +58,7 @@ def test_failed_check_keeps_previous_marts(spark, checks):
     for name in refresh.MODEL_GRAPH:
         assert after[name] == before[name]
     assert after["raw_feed_load"] != before["raw_feed_load"]
-    assert spark.read.parquet(after["sales_staging"]).count() == 8
+    assert refresh.staged_view(spark, after["sales_staging"]).count() == 8
 
 
 def test_rerun_gives_same_tables_and_report(spark, checks):
@@ -70,8 +70,9 @@ def test_rerun_gives_same_tables_and_report(spark, checks):
     paths2 = catalog.current_paths(spark, store)
     assert first == second
     for name, path in paths2.items():
-        a = spark.read.parquet(paths1[name])
-        b = spark.read.parquet(path)
+        read = refresh.staged_view if name == "sales_staging" else lambda s, p: s.read.parquet(p)
+        a = read(spark, paths1[name])
+        b = read(spark, path)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
