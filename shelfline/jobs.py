@@ -33,7 +33,6 @@ from shelfline.sources.workspace import run_id, work_root
 from shelfline.streaming import drops as drop_stream
 
 
-
 def enriched_sales(spark: SparkSession, root: str) -> DataFrame:
     return models.enrich_sales(tables.sales_feed(spark, root))
 
