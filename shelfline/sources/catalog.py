@@ -75,16 +75,23 @@ def publish(spark: SparkSession, root: str, versions: Mapping[str, str], run: st
         .withColumn("published_at", F.current_timestamp())
         .coalesce(1)
         .write.mode("append")
+        .partitionBy("table_name")
         .parquet(_log_path(root))
     )
 
 
-def current_paths(spark: SparkSession, root: str) -> dict[str, str]:
-    """Name -> folder of every published table of the root (the log holds one row per publish)."""
+def current_paths(spark: SparkSession, root: str, names: list[str] | None = None) -> dict[str, str]:
+    """Name -> folder of the published tables of the root (all of them, or only `names`).
+
+    The log holds one row per publish, partitioned by table name, so looking up a few names
+    reads only their folders of the log.
+    """
     try:
         log = spark.read.parquet(_log_path(root))
     except AnalysisException:
         return {}
+    if names is not None:
+        log = log.where(F.col("table_name").isin(list(names)))
     latest = log.groupBy("table_name").agg(
         F.max_by("path", F.struct("published_at", "run_id")).alias("path")
     )
@@ -92,7 +99,7 @@ def current_paths(spark: SparkSession, root: str) -> dict[str, str]:
 
 
 def current_path(spark: SparkSession, root: str, name: str) -> str | None:
-    return current_paths(spark, root).get(name)
+    return current_paths(spark, root, [name]).get(name)
 
 
 def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
