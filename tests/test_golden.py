@@ -13,6 +13,7 @@ import tempfile
 import pytest
 
 from shelfline.plans import models
+from shelfline.plans.quality import source_freshness
 from shelfline.schemas import STAGED_COLUMNS
 from shelfline.sources.feed_csv import FeedNotFound, feed_files, load_feed
 from tests.conftest import assert_same_rows
@@ -155,3 +156,19 @@ def test_promotion_flag_and_staging_default(spark):
     enriched = models.enrich_sales(raw)
     assert [r["promotion_flag"] for r in enriched.collect()] == [False, True, None]
     assert [r["has_promotion"] for r in models.stage_sales(enriched).collect()] == [False, True, False]
+
+
+@pytest.mark.parametrize(
+    "as_of, age, status",
+    [(D(2025, 1, 2), 3, "pass"), (D(2025, 1, 3), 4, "warn"), (D(2025, 1, 6), 7, "warn"), (D(2025, 1, 7), 8, "error")],
+)
+def test_freshness_grades(spark, landing, as_of, age, status):
+    enriched = models.enrich_sales(load_feed(spark, landing))
+    row = source_freshness(enriched, as_of, 3, 7).first()
+    assert (row["latest_sale_date"], row["age_days"], row["status"]) == (D(2024, 12, 30), age, status)
+
+
+def test_freshness_without_dated_rows_is_an_error(spark):
+    enriched = models.enrich_sales(_feed_rows(spark, [("N/A",), (None,)], "date string"))
+    row = source_freshness(enriched, D(2025, 1, 2), 3, 7).first()
+    assert (row["latest_sale_date"], row["age_days"], row["status"]) == (None, None, "error")
