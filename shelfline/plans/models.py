@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfline.functions import (
     day_name,
@@ -27,6 +28,7 @@ SUMMARY_KEYS = ("sale_date", "sales_channel", "region")
 EFFECTIVENESS_KEYS = ("category", "brand", "sales_channel", "has_promotion", "year", "month")
 IMPACT_KEYS = ("category", "brand", "sales_channel", "year", "month")
 PRODUCT_KEYS = ("sku", "brand", "segment", "category", "pack_type")
+FRACTIONAL_TYPES = (T.FloatType, T.DoubleType, T.DecimalType)
 
 
 def enrich_sales(raw: DataFrame) -> DataFrame:
@@ -68,6 +70,14 @@ def stage_sales(enriched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     no row is deduplicated. An unknown promotion flag counts as no promotion. Text is untouched.
     Columns named in `keep` are carried after the staged columns.
     """
+    fractional = {f.name for f in enriched.schema.fields if isinstance(f.dataType, FRACTIONAL_TYPES)}
+
+    def whole(name: str):
+        # Counts arrive as integers; a fractional value is rounded half away from zero first,
+        # since a plain cast would truncate 2.5 to 2.
+        col = F.col(name)
+        return (F.round(col) if name in fractional else col).cast("bigint")
+
     return enriched.where(F.col("sale_date").isNotNull()).select(
         surrogate_key(F.col("sale_date"), F.col("sku"), F.col("channel"), F.col("region")).alias("sale_id"),
         "sale_date",
@@ -79,10 +89,10 @@ def stage_sales(enriched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "region",
         "pack_type",
         F.col("price_unit").cast("double").alias("price"),
-        F.col("units_sold").cast("bigint").alias("sales_quantity"),
-        F.col("stock_available").cast("bigint").alias("stock_level"),
-        F.col("delivery_days").cast("bigint").alias("delivery_lag"),
-        F.col("delivered_qty").cast("bigint"),
+        whole("units_sold").alias("sales_quantity"),
+        whole("stock_available").alias("stock_level"),
+        whole("delivery_days").alias("delivery_lag"),
+        whole("delivered_qty").alias("delivered_qty"),
         F.coalesce(F.col("promotion_flag").cast("boolean"), F.lit(False)).alias("has_promotion"),
         "revenue",
         F.col("year").cast("bigint"),

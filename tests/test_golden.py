@@ -12,6 +12,7 @@ import tempfile
 
 import pytest
 
+from shelfline.operators.quality import Check, evaluate_checks
 from shelfline.plans import models
 from shelfline.plans.quality import source_freshness
 from shelfline.schemas import STAGED_COLUMNS
@@ -172,3 +173,24 @@ def test_freshness_without_dated_rows_is_an_error(spark):
     enriched = models.enrich_sales(_feed_rows(spark, [("N/A",), (None,)], "date string"))
     row = source_freshness(enriched, D(2025, 1, 2), 3, 7).first()
     assert (row["latest_sale_date"], row["age_days"], row["status"]) == (None, None, "error")
+
+
+def test_fractional_units_round_half_away_from_zero(spark):
+    raw = _feed_rows(spark, [(2.5,), (-2.5,), (3.0,)], "units_sold double")
+    staged = models.stage_sales(models.enrich_sales(raw)).collect()
+    assert [r["revenue"] for r in staged] == [2.5, -2.5, 3.0]
+    assert [r["sales_quantity"] for r in staged] == [3, -3, 3]
+
+
+def test_missing_category_fails_the_impact_check(spark):
+    # Row 7 of the feed with its category blanked.
+    lines = FEED_CSV.splitlines()
+    lines[7] = lines[7].replace(",Yogurt,", ",,")
+    folder = tempfile.mkdtemp(prefix="landing-")
+    with open(f"{folder}/fmcg_sales.csv", "w", encoding="utf-8") as f:
+        f.write("\n".join(lines) + "\n")
+    dirty = models.stage_sales(models.enrich_sales(load_feed(spark, folder)))
+    impact = models.promotion_impact(models.promotion_effectiveness(dirty))
+    check = Check(107, "promotion_impact", "category", "not_null")
+    row = evaluate_checks(spark, {"promotion_impact": impact}, [check]).first()
+    assert (row["failures"], row["status"]) == (1, "fail")
