@@ -1,0 +1,12 @@
+-- Groups of equal texts (A to Z in lower case) and the row that stays of each.
+WITH folded AS (
+    SELECT doc_id, sha256(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS text_sha256
+    FROM documents
+)
+SELECT doc_id,
+       max(doc_id) OVER same AS keep_id,
+       count(*) OVER same AS group_size,
+       doc_id = max(doc_id) OVER same AS kept,
+       text_sha256
+FROM folded
+WINDOW same AS (PARTITION BY text_sha256)
