@@ -14,6 +14,21 @@ from shelfline.llm.text_columns import ascii_lower
 
 HEAD_CHARS = 256
 
+#: The same result for documents with different ids, as one statement.
+REFERENCE_SQL = """
+WITH folded AS (
+    SELECT doc_id, sha256(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS text_sha256
+    FROM documents
+)
+SELECT doc_id,
+       max(doc_id) OVER same AS keep_id,
+       count(*) OVER same AS group_size,
+       doc_id = max(doc_id) OVER same AS kept,
+       text_sha256
+FROM folded
+WINDOW same AS (PARTITION BY text_sha256)
+"""
+
 
 def _digest():
     return F.sha2(ascii_lower(text_or_empty()), 256)

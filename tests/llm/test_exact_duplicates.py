@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import hashlib
-from pathlib import Path
 
 import duckdb
 
-import shelfline.llm.exact_duplicates as module
-from shelfline.llm.exact_duplicates import exact_duplicates, without_exact_duplicates
+from shelfline.llm.exact_duplicates import REFERENCE_SQL, exact_duplicates, without_exact_duplicates
 
 SCHEMA = "doc_id long, text string, size int, digest string, row int"
 
@@ -16,7 +14,7 @@ SCHEMA = "doc_id long, text string, size int, digest string, row int"
 def test_equals_reference_sql(spark, small_root):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{small_root}/documents.parquet')")
-    expected = con.execute(Path(module.__file__).with_suffix(".sql").read_text()).fetchall()
+    expected = con.execute(REFERENCE_SQL).fetchall()
     got = exact_duplicates(spark.read.parquet(f"{small_root}/documents.parquet")).collect()
     assert sorted(map(tuple, got)) == sorted(expected)
 
