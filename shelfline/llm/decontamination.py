@@ -2,8 +2,9 @@
 
 The index holds a posting (term, document, place) for every occurrence of a word that some
 benchmark item uses. Each window of an item is looked up by its rarest term: a posting of that
-term, moved back by the term's place in the item, says where the whole item would start. The lists
-of the item's other terms are then intersected at the places this start implies. Places that match
+term, moved back by the term's place in the item, says where the whole item would start. The
+list of the window's second rarest term is intersected with these starts first, then those of all
+the item's terms in the documents that are left. Places that match
 in a row make exact phrases; places that match within a small slip make proximity matches.
 """
 
@@ -51,14 +52,23 @@ def _aligned(index: DataFrame, terms: DataFrame, window: int) -> DataFrame:
     length = F.least(F.lit(window), F.col("size"))
     rated = terms.join(counts, "term").withColumn("rarity", F.struct(F.coalesce("n", F.lit(0)), "term", "place"))
     ahead = Window.partitionBy("item").orderBy("place").rowsBetween(Window.currentRow, window - 1)
-    rarest = rated.withColumn("rarest", F.min("rarity").over(ahead)).where(F.col("place") + length <= F.col("size"))
-    anchors = stored(rarest.select("item", F.col("rarest.term").alias("term"), F.col("rarest.place").alias("at")).distinct(), "anchors")
-    starts = stored(index.join(anchors, "term").select("key", "item", (F.col("place") - F.col("at")).alias("start")).distinct(), "starts")
+    pair = F.slice(F.array_sort(F.collect_list("rarity").over(ahead)), 1, 2)
+    windows = rated.withColumn("pair", pair).where(F.col("place") + length <= F.col("size"))
+    anchors = stored(windows.select("item", F.get("pair", F.lit(0)).alias("first"), F.get("pair", F.lit(1)).alias("second")).distinct(), "anchors")
 
     slips = F.explode(F.array(*[F.lit(s) for s in range(-SLIP, SLIP + 1)]))
+    found = index.join(anchors, F.col("term") == F.col("first.term"))
+    found = found.select("key", "item", (F.col("place") - F.col("first.place")).alias("start"), "second").distinct()
+    second = index.join(anchors.select(F.col("second.term").alias("term")).distinct(), "term", "left_semi")
+    place = F.col("start") + F.col("second.place") + F.col("slip")
+    both = found.where("second is not null").withColumn("slip", slips).select("key", "item", "start", place.alias("place"), F.col("second.term").alias("term"))
+    both = both.join(second, ["key", "place", "term"]).select("key", "item", "start")
+    starts = stored(both.unionByName(found.where("second is null").select("key", "item", "start")).distinct(), "starts")
+    keys = stored(starts.select("key").distinct(), "candidates")
+
     expected = starts.join(terms, "item").withColumn("slip", slips)
     expected = expected.withColumnRenamed("place", "item_place").withColumn("place", F.col("start") + F.col("item_place") + F.col("slip"))
-    candidates = index.join(starts.select("key").distinct(), "key", "left_semi").where(F.col("term") != _END)
+    candidates = index.join(keys, "key", "left_semi").where(F.col("term") != _END)
     return stored(candidates.join(expected, ["key", "place", "term"]).select("key", "item", "item_id", "size", "start", F.col("item_place").alias("place"), "slip").distinct(), "aligned")
 
 

@@ -22,7 +22,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 SPACE = "▁"
 _CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-_REMEMBERED = 200_000
+#: Segmented words a worker keeps: as many recent ones, and as many from before them.
+_REMEMBERED = 300_000
 _ROWS = 256
 
 
@@ -47,35 +48,49 @@ def read_pieces(model_file: str) -> Pieces:
     return Pieces(tuple((i, model.id_to_piece(i), model.get_score(i)) for i in ordinary), tuple(by_byte[b] for b in range(256)))
 
 
+def _automaton(pieces: Iterable[tuple[int, str, float]]) -> ahocorasick.Automaton:
+    found = ahocorasick.Automaton()
+    for i, text, score in pieces:
+        found.add_word(text, (len(text), i, score))
+    found.make_automaton()
+    return found
+
+
 class PieceCodec:
     """Encodes and decodes single texts; built once in each Python worker."""
 
     def __init__(self, pieces: Pieces):
         self._bytes = pieces.byte_ids
         self._unknown = min((score for *_, score in pieces.texts), default=0.0) - 10
-        self._found = ahocorasick.Automaton()
-        for i, text, score in pieces.texts:
-            self._found.add_word(text, (len(text), i, score))
-        self._found.make_automaton()
+        self._found = _automaton(pieces.texts)
+        # A piece that scores no better than other pieces of the same text is never needed.
+        self._found = _automaton([p for p in pieces.texts if p[2] > self._search(p[1], len(p[1]))[0]])
         # Pieces with a space mark only at their start cannot reach over the start of the next word.
         self._by_word = not any(re.search(f"[^{SPACE}]{SPACE}", text) for _, text, _ in pieces.texts)
         self._known: dict[str, tuple[int, ...]] = {}
+        self._earlier: dict[str, tuple[int, ...]] = {}
         self._as_bytes = {i: text.replace(SPACE, " ").encode() for i, text, _ in pieces.texts} | {i: bytes([b]) for b, i in enumerate(pieces.byte_ids)}
 
-    def segment(self, text: str) -> tuple[int, ...]:
-        """Ids of the best segmentation of a text in which spaces are already marked."""
-        best, last, reached = [0.0] * (len(text) + 1), [None] * (len(text) + 1), 0
-        for end, (length, piece, score) in self._found.iter(text):
+    def _search(self, text: str, barred: int = 0) -> tuple[float, list]:
+        """The best total score, and by end the last piece of the best way there; no piece of length `barred`."""
+        best, last, reached, unknown = [0.0] * (len(text) + 1), [None] * (len(text) + 1), 0, self._unknown
+        for end, found in self._found.iter(text):
             while reached <= end:
-                best[reached + 1] = best[reached] + self._unknown
+                best[reached + 1] = best[reached] + unknown
                 reached += 1
-            total = best[end + 1 - length] + score
-            if total > best[end + 1]:
-                best[end + 1], last[end + 1] = total, (length, piece)
+            length, _, score = found
+            total = best[reached - length] + score
+            if total > best[reached] and length != barred:
+                best[reached], last[reached] = total, found
+        return best[reached] + unknown * (len(text) - reached), last
+
+    def segment(self, text: str) -> tuple[int, ...]:
+        """Ids of the best segmentation of a text in which spaces are already marked."""
+        last = self._search(text)[1]
         ids, at = [], len(text)
         while at:
             if last[at]:
-                length, piece = last[at]
+                length, piece, _ = last[at]
                 ids.append(piece)
                 at -= length
             else:
@@ -87,19 +102,21 @@ class PieceCodec:
         if not text:
             return []
         ids: list[int] = []
+        known = self._known
         # A space mark that stands in the text itself is kept apart from spaces by its bytes.
         for k, part in enumerate(text.split(SPACE)):
             if k:
                 ids += [self._bytes[b] for b in SPACE.encode()]
             part = (SPACE if k == 0 else "") + part.replace(" ", SPACE)
             for chunk in _CHUNK.findall(part) if self._by_word else [part]:
-                found = self._known.get(chunk)
+                found = known.get(chunk)
                 if found is None:
-                    found = self.segment(chunk)
-                    if len(self._known) >= _REMEMBERED:
-                        self._known.clear()
+                    found = self._earlier.get(chunk) or self.segment(chunk)
+                    if len(known) >= _REMEMBERED:
+                        self._earlier, self._known = known, {}
+                        known = self._known
                     if len(chunk) < 64:
-                        self._known[chunk] = found
+                        known[chunk] = found
                 ids += found
         return ids
 

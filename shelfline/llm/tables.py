@@ -15,7 +15,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     costs no recomputation of the steps below.
     """
     path = f"{work_root(df.sparkSession, 'corpus')}/{name}-{run_id()}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
