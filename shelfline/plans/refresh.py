@@ -143,14 +143,18 @@ def full_refresh(spark: SparkSession, landing_dir: str, store: str, checks: list
     """Run the whole daily build and return (table_name, row_count, published) per output.
 
     Raw and processed tables are always replaced. The seven models are published together, and
-    only when every declared check passes; otherwise the previous versions stay current.
+    only when every declared check passes; otherwise the previous versions stay current. A check
+    on a table that this build does not make is an error before anything is built.
     """
+    unknown = sorted({c.model for c in checks} - {*MODEL_GRAPH, "sales_enrichment"})
+    if unknown:
+        raise ValueError(f"checks name tables that the refresh does not build: {', '.join(unknown)}")
     run = run_id()
     raw = load_raw(spark, landing_dir, store, run)
     enriched = enrich_stored(spark, raw.path, store, run)
     paths, counts, frames = build_models(spark, enriched.path, store, run)
     frames["sales_enrichment"] = spark.read.parquet(enriched.path)
-    report = evaluate_checks(spark, frames, [c for c in checks if c.model in frames]).collect()
+    report = evaluate_checks(spark, frames, checks).collect()
     passed = all(r["status"] == "pass" for r in report)
     if passed:
         catalog.publish(spark, store, paths, run)

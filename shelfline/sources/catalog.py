@@ -66,7 +66,7 @@ def write_month_partitioned(
 
 
 def publish(spark: SparkSession, root: str, versions: Mapping[str, str], run: str) -> None:
-    """Make the given version folders current, all in one commit."""
+    """Make the given version folders current together: one file of the log names them all."""
     if not versions:
         return
     rows = [(name, path, run) for name, path in versions.items()]
@@ -75,7 +75,6 @@ def publish(spark: SparkSession, root: str, versions: Mapping[str, str], run: st
         .withColumn("published_at", F.current_timestamp())
         .coalesce(1)
         .write.mode("append")
-        .partitionBy("table_name")
         .parquet(_log_path(root))
     )
 
@@ -83,8 +82,7 @@ def publish(spark: SparkSession, root: str, versions: Mapping[str, str], run: st
 def current_paths(spark: SparkSession, root: str, names: list[str] | None = None) -> dict[str, str]:
     """Name -> folder of the published tables of the root (all of them, or only `names`).
 
-    The log holds one row per publish, partitioned by table name, so looking up a few names
-    reads only their folders of the log.
+    The log holds one row per table and publish.
     """
     try:
         log = spark.read.parquet(_log_path(root))
