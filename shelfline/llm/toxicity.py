@@ -79,11 +79,12 @@ def _sparse(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(lengths)), lengths), column.combine_chunks().flatten().to_numpy()
 
 
-def fit(sample: pa.Table, steps: int = 150, rate: float = 0.3, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+def fit(sample: pa.Table, steps: int = 300, decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights by bucket and the intercept.
 
     Buckets are scaled by their log-odds between the classes first, which lets rare but telling
-    words count, and trained by gradient steps with momentum.
+    words count, and trained by gradient steps with momentum, as long as the loss's steepest
+    direction allows.
     """
     labels = sample["label"].to_numpy().astype(float)
     size = len(labels)
@@ -107,7 +108,22 @@ def fit(sample: pa.Table, steps: int = 150, rate: float = 0.3, decay: float = 1e
 
     weights, bias, speed, bias_speed = np.zeros(len(names)), 0.0, np.zeros(len(names)), 0.0
     balance = np.where(labels == 1, size / (2 * labels.sum()), size / (2 * (size - labels.sum())))
-    step = rate / (1 + np.bincount(row, value**2, size).mean())
+
+    def curvature(direction: np.ndarray) -> np.ndarray:
+        """An upper bound of the loss's second derivative, applied to a direction."""
+        along = balance / 4 * np.bincount(row, value * direction[column], size)
+        bent = np.bincount(column, value * along[row], len(names)) / size + decay * direction
+        if len(twin_row):
+            along = np.bincount(twin_row, twin_value * direction[twin_column], size)
+            bent += TWIN_PENALTY * np.bincount(twin_column, twin_value * along[twin_row], len(names)) / size
+        return bent
+
+    direction, steepest = np.ones(len(names)), 1.0
+    for _ in range(20):
+        direction = curvature(direction)
+        steepest = max(float(np.linalg.norm(direction)), 1e-9)
+        direction /= steepest
+    step = 1.5 / steepest
     for _ in range(steps):
         scores = np.bincount(row, value * weights[column], size) + bias
         error = balance * (1 / (1 + np.exp(-np.clip(scores, -30, 30))) - labels)
@@ -115,7 +131,7 @@ def fit(sample: pa.Table, steps: int = 150, rate: float = 0.3, decay: float = 1e
         if len(twin_row):
             apart = np.bincount(twin_row, twin_value * weights[twin_column], size)
             slope += TWIN_PENALTY * np.bincount(twin_column, twin_value * apart[twin_row], len(names)) / size
-        speed, bias_speed = 0.9 * speed - step * 10 * slope, 0.9 * bias_speed - 0.1 * error.mean()
+        speed, bias_speed = 0.9 * speed - step * slope, 0.9 * bias_speed - 0.1 * error.mean()
         weights, bias = weights + speed, bias + bias_speed
     dense = np.zeros(BUCKETS, np.float32)
     dense[names] = weights * scale[names]
