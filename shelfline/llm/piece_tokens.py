@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 SPACE = "▁"
 _CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 #: Segmented words a worker keeps: as many recent ones, and as many from before them.
-_REMEMBERED = 300_000
+_REMEMBERED = 250_000
 _ROWS = 256
 
 
@@ -149,6 +149,16 @@ def _decoded(batches: Iterable[pa.RecordBatch], pieces: Pieces) -> Iterator[pa.R
         yield pa.record_batch([batch.column(0), texts], ["row", "text"])
 
 
+def _both_ways(batches: Iterable[pa.RecordBatch], pieces: Pieces) -> Iterator[pa.RecordBatch]:
+    """Encodes and decodes in one worker, so the ids cross between Spark and Python only once."""
+    codec = _codec(pieces)
+    for batch in _batched(batches):
+        ids = [None if t is None else codec.encode(t) for t in batch.column(1).to_pylist()]
+        texts = pa.array([None if i is None else codec.decode(i) for i in ids], pa.string())
+        sizes = pa.array([len(i or ()) for i in ids], pa.int32())
+        yield pa.record_batch([batch.column(0), sizes, pa.array(ids, pa.list_(pa.int32())), texts], ["doc_id", "n_ids", "ids", "text"])
+
+
 def _mapped(df: DataFrame, column: str, function, made: StructField) -> DataFrame:
     others = F.struct(*[F.col(f"`{c}`") for c in df.columns if c != column] or [F.lit(None).alias("none")]).alias("row")
     rows = df.select(others, F.col(f"`{column}`"))
@@ -174,6 +184,4 @@ def default_model() -> str:
 def tokenized(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """doc_id, n_ids, ids and the text decoded from them, for every document row."""
     pieces = read_pieces(model_file or default_model())
-    encoded = encode_texts(docs.select("doc_id", "text"), pieces).withColumn("kept", F.struct("doc_id", "ids"))
-    decoded = decode_ids(encoded.select("kept", "ids"), pieces)
-    return decoded.select("kept.doc_id", F.coalesce(F.size("kept.ids"), F.lit(0)).alias("n_ids"), "kept.ids", "text")
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _both_ways(batches, pieces), "doc_id long, n_ids int, ids array<int>, text string")
