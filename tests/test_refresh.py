@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from shelfline.operators.quality import checks_from_specs
+from shelfline.operators.quality import Check, checks_from_specs
 from shelfline.plans import refresh
 from shelfline.sources import catalog, tables
 from shelfline.sources.feed_csv import load_feed
@@ -99,3 +99,15 @@ def test_mart_build_clean_feed(spark, checks):
         "sales_summary", "promotion_impact", "product_dimension", "calendar_dimension"
     }
     assert spark.table("sales_staging").count() == 8
+
+
+def test_check_on_an_unknown_table_stops_the_refresh(spark):
+    checks = [Check(1, "sales_sumary", "sale_date", "not_null")]
+    with pytest.raises(ValueError, match="sales_sumary"):
+        refresh.full_refresh(spark, "unread", "unwritten", checks)
+
+
+def test_one_publish_writes_one_file(spark, tmp_path):
+    catalog.publish(spark, str(tmp_path), {"a": "a-1", "b": "b-1", "c": "c-1"}, "run")
+    assert len(list(tmp_path.rglob("part-*.parquet"))) == 1
+    assert catalog.current_paths(spark, str(tmp_path)) == {"a": "a-1", "b": "b-1", "c": "c-1"}
