@@ -44,6 +44,15 @@ def test_forecast_beats_held_out_weeks(staged):
     assert sum(abs(f - a) for f, a in by_cr.values()) / sum(abs(a) for _, a in by_cr.values()) < 0.15
 
 
+def test_every_series_has_a_forecast(staged):
+    keys = ["sku", "sales_channel", "region"]
+    end = learning.history_end(staged)
+    series = staged.where(F.col("sale_date") <= end).select(*keys).distinct()
+    forecast = learning.demand_forecast(staged).groupBy(*keys).agg(F.count("forecast_units").alias("days"))
+    assert forecast.count() == series.count()
+    assert forecast.where("days <> 28").count() == 0
+
+
 def test_stockout_model_ranks_held_out_days(staged):
     scored = learning.stockout_risk_model(staged).select("stockout_probability", "stocked_out").toPandas()
     assert len(scored) > 0
@@ -56,6 +65,15 @@ def test_stockout_model_ranks_held_out_days(staged):
     assert auc > 0.6
 
 
+def test_every_sku_has_an_expected_uplift(spark, staged):
+    never = staged.limit(40).withColumns({"sku": F.lit("never promoted"), "has_promotion": F.lit(False), "region": F.lit(None).cast("string")})
+    uplift = learning.promo_uplift_model(staged.unionByName(never))
+    assert uplift.count() == staged.select("sku").distinct().count() + 1
+    assert uplift.where("expected_uplift is null").count() == 0
+    row = uplift.where("sku = 'never promoted'").first()
+    assert row["observed_uplift"] is None and row["expected_uplift"] == pytest.approx(row["category_uplift"])
+
+
 def test_shrunk_uplift_predicts_next_year_better(staged):
     fitted = learning.promo_uplift_model(staged.where(F.col("year") <= 2023))
     truth = learning.promo_uplift_model(staged.where(F.col("year") == 2024)).select(
@@ -75,7 +93,8 @@ def test_clusters_assign_each_sku_to_its_nearest_centre(staged):
     profiles = learning.weekly_profiles(staged).where(F.col("total_units") > 0)
     joined = segments.join(profiles, "sku").toPandas()
     x = np.stack(joined["profile"].to_list())
-    assert x.shape[1] == learning.WEEKS
+    # Monday 2021-12-27 to Monday 2024-12-30
+    assert x.shape[1] == 158
     labels = joined["segment"].to_numpy()
     assert len(set(labels)) >= 2
     centres = np.stack([x[labels == k].mean(axis=0) for k in sorted(set(labels))])
