@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 SPACE = "▁"
 _CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 #: Segmented words a worker keeps: as many recent ones, and as many from before them.
-_REMEMBERED = 250_000
+_REMEMBERED = 500_000
 _ROWS = 256
 
 
@@ -56,6 +58,22 @@ def _automaton(pieces: Iterable[tuple[int, str, float]]) -> ahocorasick.Automato
     return found
 
 
+class _Segmented(dict):
+    """Packed piece ids by word: computed when first asked for, kept for short words only."""
+
+    def __init__(self, segment: Callable[[str], tuple[int, ...]]):
+        self._segment, self._earlier = segment, {}
+
+    def __missing__(self, word: str) -> bytes:
+        found = self._earlier.get(word) or array("i", self._segment(word)).tobytes()
+        if len(self) >= _REMEMBERED:
+            self._earlier = dict(self)
+            self.clear()
+        if len(word) < 64:
+            self[word] = found
+        return found
+
+
 class PieceCodec:
     """Encodes and decodes single texts; built once in each Python worker."""
 
@@ -67,8 +85,8 @@ class PieceCodec:
         self._found = _automaton([p for p in pieces.texts if p[2] > self._search(p[1], len(p[1]))[0]])
         # Pieces with a space mark only at their start cannot reach over the start of the next word.
         self._by_word = not any(re.search(f"[^{SPACE}]{SPACE}", text) for _, text, _ in pieces.texts)
-        self._known: dict[str, tuple[int, ...]] = {}
-        self._earlier: dict[str, tuple[int, ...]] = {}
+        self._words = _Segmented(self.segment)
+        self._mark = array("i", [self._bytes[b] for b in SPACE.encode()]).tobytes()
         self._as_bytes = {i: text.replace(SPACE, " ").encode() for i, text, _ in pieces.texts} | {i: bytes([b]) for b, i in enumerate(pieces.byte_ids)}
 
     def _search(self, text: str, barred: int = 0) -> tuple[float, list]:
@@ -98,27 +116,17 @@ class PieceCodec:
                 at -= 1
         return tuple(reversed(ids))
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> bytes:
+        """The text's piece ids, packed as 32-bit integers."""
         if not text:
-            return []
-        ids: list[int] = []
-        known = self._known
+            return b""
         # A space mark that stands in the text itself is kept apart from spaces by its bytes.
-        for k, part in enumerate(text.split(SPACE)):
-            if k:
-                ids += [self._bytes[b] for b in SPACE.encode()]
-            part = (SPACE if k == 0 else "") + part.replace(" ", SPACE)
-            for chunk in _CHUNK.findall(part) if self._by_word else [part]:
-                found = known.get(chunk)
-                if found is None:
-                    found = self._earlier.get(chunk) or self.segment(chunk)
-                    if len(known) >= _REMEMBERED:
-                        self._earlier, self._known = known, {}
-                        known = self._known
-                    if len(chunk) < 64:
-                        known[chunk] = found
-                ids += found
-        return ids
+        parts = [part.replace(" ", SPACE) for part in text.split(SPACE)]
+        parts[0] = SPACE + parts[0]
+        return self._mark.join(map(self._encode_part, parts))
+
+    def _encode_part(self, part: str) -> bytes:
+        return b"".join(map(self._words.__getitem__, _CHUNK.findall(part) if self._by_word else [part]))
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self._as_bytes.__getitem__, ids)).decode("utf-8", "replace")[1:]
@@ -135,10 +143,17 @@ def _batched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(first, _ROWS)
 
 
+def _id_lists(packed: list[bytes | None]) -> pa.Array:
+    """An array of id lists over the packed ids, without an object for each id."""
+    ends = np.cumsum([0, *(len(ids or b"") // 4 for ids in packed)], dtype=np.int32)
+    values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids or b"" for ids in packed))])
+    return pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([ids is None for ids in packed], pa.bool_()))
+
+
 def _encoded(batches: Iterable[pa.RecordBatch], pieces: Pieces) -> Iterator[pa.RecordBatch]:
     codec = _codec(pieces)
     for batch in _batched(batches):
-        ids = pa.array([None if t is None else codec.encode(t) for t in batch.column(1).to_pylist()], pa.list_(pa.int32()))
+        ids = _id_lists([None if t is None else codec.encode(t) for t in batch.column(1).to_pylist()])
         yield pa.record_batch([batch.column(0), ids], ["row", "ids"])
 
 
@@ -154,9 +169,9 @@ def _both_ways(batches: Iterable[pa.RecordBatch], pieces: Pieces) -> Iterator[pa
     codec = _codec(pieces)
     for batch in _batched(batches):
         ids = [None if t is None else codec.encode(t) for t in batch.column(1).to_pylist()]
-        texts = pa.array([None if i is None else codec.decode(i) for i in ids], pa.string())
-        sizes = pa.array([len(i or ()) for i in ids], pa.int32())
-        yield pa.record_batch([batch.column(0), sizes, pa.array(ids, pa.list_(pa.int32())), texts], ["doc_id", "n_ids", "ids", "text"])
+        texts = pa.array([None if i is None else codec.decode(memoryview(i).cast("i")) for i in ids], pa.string())
+        sizes = pa.array([len(i or b"") // 4 for i in ids], pa.int32())
+        yield pa.record_batch([batch.column(0), sizes, _id_lists(ids), texts], ["doc_id", "n_ids", "ids", "text"])
 
 
 def _mapped(df: DataFrame, column: str, function, made: StructField) -> DataFrame:
