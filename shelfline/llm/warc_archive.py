@@ -73,7 +73,7 @@ def _segments(block: bytes, segment: int) -> list[bytes]:
 
 def _records(batches: Iterable[pa.RecordBatch], segment: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for page, url, html, digest, size, origin in zip(*(c.to_pylist() for c in batch.columns)):
+        for page, url, payload, digest, size, origin in zip(*(c.to_pylist() for c in batch.columns)):
             revisit = origin is not None
             uri = re.sub(r"[\x00-\x20]", lambda m: f"%{ord(m[0]):02X}", url or "")
             common = f"WARC-Target-URI: {uri}\r\nWARC-Payload-Digest: sha1:{digest}\r\nContent-Type: application/http; msgtype=response\r\n"
@@ -81,7 +81,7 @@ def _records(batches: Iterable[pa.RecordBatch], segment: int) -> Iterator[pa.Rec
                 common += f"WARC-Refers-To: <{PAGE_URI}{origin}>\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\n"
                 block = _HTTP + b"Content-Length: %d\r\n\r\n" % size
             else:
-                block = _HTTP + b"Transfer-Encoding: chunked\r\n\r\n" + _chunked((html or "").encode())
+                block = _HTTP + b"Transfer-Encoding: chunked\r\n\r\n" + _chunked(payload)
             parts = _segments(block, segment)
             out = []
             for k, part in enumerate(parts, 1):
@@ -103,16 +103,18 @@ def write_archive(pages: DataFrame, path: str, segment: int = SEGMENT_BYTES) ->
     rows are written once and rows without an id left out, as nothing could refer to them.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "utf-8")
-    own = pages.where("page_id is not null").select("page_id", "url", "html", base32_sha1(payload).alias("digest"), F.octet_length(payload).alias("size"))
+    # A digest that cannot be null needs no null filter before the joins, which would compute it again.
+    digest = F.coalesce(base32_sha1(payload), F.lit(""))
+    own = pages.where("page_id is not null").select("page_id", "url", "html", digest.alias("digest"), F.octet_length(payload).alias("size"))
     pages_by_digest = own.select("page_id", "digest").distinct()
     stays = pages_by_digest.groupBy("digest").agg(F.max("page_id").alias("stays"))
     origins = pages_by_digest.join(stays, "digest").select("page_id", "digest", F.when(F.col("stays") != F.col("page_id"), F.col("stays")).alias("origin"))
     place = F.row_number().over(Window.partitionBy("page_id", "digest").orderBy("page_id"))
     joined = own.join(origins, ["page_id", "digest"]).withColumn("place", place).where("place = 1")
-    html = F.when(F.col("origin").isNull(), F.col("html"))
-    records = joined.select("page_id", "url", html.alias("html"), "digest", "size", "origin")
+    stored_payload = F.when(F.col("origin").isNull(), payload)
+    records = joined.select("page_id", "url", stored_payload.alias("payload"), "digest", "size", "origin")
     texts = records.mapInArrow(lambda batches: _records(batches, segment), "value binary").select(F.col("value").cast("string").alias("value"))
-    texts.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
+    texts.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(path)
 
 
 def _parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
