@@ -386,7 +386,7 @@ def incremental_sales_summary(spark: SparkSession, root: str) -> DataFrame:
     history = staged_sales(spark, root)
     catalog.write_month_partitioned(models.sales_summary(models.daily_channel_sales(history)), path, **SUMMARY_LAYOUT)
     incremental.apply_drops(spark, path, history, tables.feed_drops(spark, root), SUMMARY_LAYOUT)
-    return spark.read.parquet(path).select(*SUMMARY_COLUMNS)
+    return incremental.current_summary(spark, path)
 
 
 def drop_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,10 @@ holding a sale date of any line of any version of the batches it touches: new li
 months, and a restatement removes its older versions' lines from theirs. Only those months are
 recomputed, from the staged history and the current drop lines restricted to them, and written
 with a dynamic partition overwrite, so every other month folder stays as it was.
+
+An overwrite leaves a month alone for which it has no rows. Where a restatement removes the last
+lines of a month, one placeholder row without transactions therefore takes the place of its rows;
+`current_summary` leaves such rows out.
 """
 
 from __future__ import annotations
@@ -31,6 +35,11 @@ def touched_months(landed: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def current_summary(spark: SparkSession, summary_path: str) -> DataFrame:
+    """The stored summary, without the placeholders of months that no longer have sales."""
+    return spark.read.parquet(summary_path).where(F.col("total_transactions").isNotNull()).select(*SUMMARY_COLUMNS)
+
+
 def apply_drops(
     spark: SparkSession,
     summary_path: str,
@@ -59,7 +68,11 @@ def apply_drops(
         F.col("sale_date").between(F.lit(first), F.last_day(F.lit(last)))
         & month_start(F.col("sale_date")).isin(touched)
     )
-    merged = drops.history_merge(history.where(in_touched), drops.drop_current_rows(known))
-    rebuilt = models.sales_summary(models.daily_channel_sales(merged.where(in_touched))).select(*SUMMARY_COLUMNS)
+    merged = drops.history_merge(history.where(in_touched), drops.drop_current_rows(known)).where(in_touched)
+    rebuilt = models.sales_summary(models.daily_channel_sales(merged)).select(*SUMMARY_COLUMNS)
+    filled = {r["sale_month"] for r in merged.select(month_start(F.col("sale_date")).alias("sale_month")).distinct().collect()}
+    emptied = [(month,) for month in touched if month not in filled]
+    if emptied:
+        rebuilt = rebuilt.unionByName(spark.createDataFrame(emptied, "sale_date date"), allowMissingColumns=True)
     catalog.write_month_partitioned(rebuilt, summary_path, only_written_months=True, **layout)
     return months
