@@ -1,11 +1,12 @@
 """Benchmark passages in training documents, found with a positional inverted index.
 
 The index holds a posting (term, document, place) for every occurrence of a word that some
-benchmark item uses. Each window of an item is looked up by its rarest term: a posting of that
-term, moved back by the term's place in the item, says where the whole item would start. The
-list of the window's second rarest term is intersected with these starts first, then those of all
-the item's terms in the documents that are left. Places that match
-in a row make exact phrases; places that match within a small slip make proximity matches.
+benchmark item uses. A posting of a term, moved back by the term's place in an item, says where the
+whole item would start. Exact phrases are sought where the two rarest terms of a window of the item
+agree on a start. Proximity matches may lack any of the item's words, up to a share, so they are
+sought where two of its rarest terms agree, out of two more than may be lacking. The lists of all
+the item's terms are then intersected with these starts. Places that match in a row make exact
+phrases; places that match within a small slip make proximity matches.
 """
 
 from __future__ import annotations
@@ -46,26 +47,45 @@ def positional_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return stored(tokens.join(vocabulary, "term").select("term", "key", "place"), "postings")
 
 
-def _aligned(index: DataFrame, terms: DataFrame, window: int) -> DataFrame:
-    """Places where an item's terms occur, as (key, item, item_id, size, start, place, slip)."""
-    counts = terms.select("term").distinct().join(index.groupBy("term").agg(F.count("*").alias("n")), "term", "left")
+def _phrase_starts(index: DataFrame, rated: DataFrame, window: int) -> DataFrame:
+    """(key, item, start) where the two rarest terms of one of the item's windows stand in place."""
     length = F.least(F.lit(window), F.col("size"))
-    rated = terms.join(counts, "term").withColumn("rarity", F.struct(F.coalesce("n", F.lit(0)), "term", "place"))
     ahead = Window.partitionBy("item").orderBy("place").rowsBetween(Window.currentRow, window - 1)
     pair = F.slice(F.array_sort(F.collect_list("rarity").over(ahead)), 1, 2)
     windows = rated.withColumn("pair", pair).where(F.col("place") + length <= F.col("size"))
     anchors = stored(windows.select("item", F.get("pair", F.lit(0)).alias("first"), F.get("pair", F.lit(1)).alias("second")).distinct(), "anchors")
 
-    slips = F.explode(F.array(*[F.lit(s) for s in range(-SLIP, SLIP + 1)]))
     found = index.join(anchors, F.col("term") == F.col("first.term"))
     found = found.select("key", "item", (F.col("place") - F.col("first.place")).alias("start"), "second").distinct()
     second = index.join(anchors.select(F.col("second.term").alias("term")).distinct(), "term", "left_semi")
-    place = F.col("start") + F.col("second.place") + F.col("slip")
-    both = found.where("second is not null").withColumn("slip", slips).select("key", "item", "start", place.alias("place"), F.col("second.term").alias("term"))
+    both = found.where("second is not null").select("key", "item", "start", (F.col("start") + F.col("second.place")).alias("place"), F.col("second.term").alias("term"))
     both = both.join(second, ["key", "place", "term"]).select("key", "item", "start")
-    starts = stored(both.unionByName(found.where("second is null").select("key", "item", "start")).distinct(), "starts")
+    return both.unionByName(found.where("second is null").select("key", "item", "start"))
+
+
+def _near_starts(index: DataFrame, rated: DataFrame, share: float) -> DataFrame:
+    """(key, item, start) of every place where `share` of the item's words can stand within SLIP.
+
+    If m words may be missing, at least two of any m + 2 are there; the rarest have the fewest postings.
+    """
+    needed = F.ceil(share * F.col("size"))
+    rank = F.row_number().over(Window.partitionBy("item").orderBy("rarity"))
+    seeds = rated.withColumn("rank", rank).where(F.col("rank") <= F.col("size") - needed + 2)
+    seeds = stored(seeds.select("item", "term", F.col("place").alias("item_place"), F.least(needed, F.lit(2)).alias("enough")), "seeds")
+    starts = F.explode(F.array(*[F.col("place") - F.col("item_place") - s for s in range(-SLIP, SLIP + 1)]))
+    found = index.join(seeds, "term").select("key", "item", "enough", "item_place", starts.alias("start"))
+    agreed = found.groupBy("key", "item", "enough", "start").agg(F.min("item_place").alias("low"), F.max("item_place").alias("high"))
+    return agreed.where("enough < 2 or low < high").select("key", "item", "start")
+
+
+def _aligned(index: DataFrame, terms: DataFrame, window: int, share: float = NEAR_SHARE) -> DataFrame:
+    """Places where an item's terms occur, as (key, item, item_id, size, start, place, slip)."""
+    counts = terms.select("term").distinct().join(index.groupBy("term").agg(F.count("*").alias("n")), "term", "left")
+    rated = stored(terms.join(counts, "term").withColumn("rarity", F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term", "place")), "rated")
+    starts = stored(_phrase_starts(index, rated, window).unionByName(_near_starts(index, rated, share)).distinct(), "starts")
     keys = stored(starts.select("key").distinct(), "candidates")
 
+    slips = F.explode(F.array(*[F.lit(s) for s in range(-SLIP, SLIP + 1)]))
     expected = starts.join(terms, "item").withColumn("slip", slips)
     expected = expected.withColumnRenamed("place", "item_place").withColumn("place", F.col("start") + F.col("item_place") + F.col("slip"))
     candidates = index.join(keys, "key", "left_semi").where(F.col("term") != _END)

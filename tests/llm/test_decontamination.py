@@ -59,6 +59,28 @@ def test_near_match(spark):
     assert {r.doc_id: r.n_near_items for r in got} == {1: 1, 2: 0}
 
 
+def test_near_match_lacks_any_fifth_of_the_words(spark):
+    rng = random.Random(3)
+    items = [(i, " ".join(f"i{i}w{j}" for j in range(n)), 1) for i, n in enumerate([1, 4, 5, 12, 15, 31])]
+    docs, want = [(0, " ".join(text for _, text, _ in items), "", 1, 1)], {0: len(items)}
+    for item_id, text, _ in items:
+        own = text.split()
+        for lacking in range(min(len(own), len(own) // 5 + 2)):
+            for _ in range(4):
+                gone = set(rng.sample(range(len(own)), lacking))
+                doc_id = len(docs)
+                docs.append((doc_id, " ".join(["so", *("other" if i in gone else w for i, w in enumerate(own))]), "", 1, 1))
+                want[doc_id] = int(5 * (len(own) - lacking) >= 4 * len(own))
+    unseen = " ".join([*(f"i9w{j}" for j in range(11)), "nowhere"])
+    docs.append((len(docs), unseen.replace("nowhere", "other"), "", 1, 1))
+    want[len(docs) - 1] = 1
+    two_added = " ".join([*(f"i5w{j}" for j in range(10)), "new", *(f"i5w{j}" for j in range(10, 20)), "new", *(f"i5w{j}" for j in range(20, 31))])
+    docs.append((len(docs), two_added, "", 1, 1))
+    want[len(docs) - 1] = 1
+    got = checked(spark, docs, [*items, (9, unseen, 1)])
+    assert {r.doc_id: r.n_near_items for r in got} == want
+
+
 def test_empty_tables(spark):
     checked(spark, [], [(1, "a b", 1)])
     checked(spark, [(1, "a b", "", 1, 1)], [])
