@@ -5,11 +5,15 @@ from varied copies of the notices below and the class "unknown" from paragraphs
 itself. The probability a family must reach is calibrated on paragraphs and notices kept out of
 training. A paragraph that reaches it is then compared with the family's templates and reported
 only if it has enough of one template's wording.
+
+A paragraph is a line, or neighbouring lines over which a notice is wrapped. Comment marks have no
+words, so they neither part a wrapped notice nor join two paragraphs.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -68,7 +72,12 @@ class NoticeModel:
         rng = np.random.default_rng(seed)
         self.templates = [(k, frozenset(_inner(word_pairs(t)))) for k, family in enumerate(FAMILIES) for t in TEMPLATES[family]]
         notices = [(k, copy) for k, family in enumerate(FAMILIES) for t in TEMPLATES[family] for copy in _varied(t, rng)]
-        usual = [(len(FAMILIES), p) for p in background if self.likeness(p, None) < SHARED_WORDING]
+        self.wording = defaultdict(list)
+        for t, (_, pairs) in enumerate(self.templates):
+            for pair in pairs:
+                self.wording[pair].append(t)
+        self.wording = dict(self.wording)
+        usual = [(len(FAMILIES), p) for p in background if self.likeness(p, None) < SHARED_WORDING and not self.fragment(p)]
         names = sorted({pair for _, t in notices for pair in word_pairs(t)})
         self.column = {pair: i for i, pair in enumerate(names)}
         examples = notices + usual
@@ -109,6 +118,46 @@ class NoticeModel:
         own = set(_inner(word_pairs(paragraph)))
         return max(len(own & t) / len(t) for k, t in self.templates if family in (None, k))
 
+    def fragment(self, line: str) -> bool:
+        """Whether a line is mostly a template's wording, as a line of a wrapped notice is."""
+        own = set(_inner(word_pairs(line)))
+        return any(len(own & t) >= max(4, SHARED_WORDING * len(own)) for _, t in self.templates)
+
+    def wrapped(self, lines: list[str]) -> Iterator[tuple[int, int]]:
+        """First and last line of each place where a template's wording runs over several lines."""
+        hits, at, last = defaultdict(list), 0, None
+        for i, line in enumerate(lines):
+            words = _WORD.findall(line.lower())
+            if not words:
+                last = None
+                at += 2 * max(len(t) for _, t in self.templates)
+                continue
+            for j, word in enumerate(words):
+                for t in self.wording.get((last, word), ()):
+                    hits[t].append((at + j, i - (j == 0), i, (last, word)))
+                last = word
+            at += len(words)
+        for t, found in hits.items():
+            size = len(self.templates[t][1])
+            if len({pair for *_, pair in found}) >= SHARED_WORDING * size:
+                yield from _dense(found, size)
+
+    def notices(self, text: str) -> list[tuple[int, int, str, float, float]]:
+        """Start, end, family, probability and likeness of each notice, by place.
+
+        A notice in one line is part of a wrapped one of its family around it.
+        """
+        lines, starts = text.split("\n"), [0]
+        for line in lines:
+            starts.append(starts[-1] + len(line) + 1)
+        found = [(i, i, *notice) for i, line in enumerate(lines) if (notice := self.notice(line))]
+        for first, last in sorted(set(self.wrapped(lines)), key=lambda w: (w[0] - w[1], w)) if len(lines) > 1 else ():
+            notice = self.notice("\n".join(lines[first : last + 1]))
+            if notice and not any(a < b and a <= last and first <= b and family == notice[0] for a, b, family, *_ in found):
+                found = [f for f in found if not (first <= f[0] and f[1] <= last and f[2] == notice[0])]
+                found.append((first, last, *notice))
+        return [(starts[a], starts[b + 1] - 1, *notice) for a, b, *notice in sorted(found)]
+
     def notice(self, paragraph: str) -> tuple[str, float, float] | None:
         """Family, probability and likeness of a paragraph that is a licence notice."""
         pairs = word_pairs(paragraph)
@@ -126,6 +175,26 @@ def _inner(pairs: list[tuple[str, str]]) -> list[tuple[str, str]]:
     return pairs[1:-1]
 
 
+def _dense(found: list[tuple], size: int) -> Iterator[tuple[int, int]]:
+    """Lines of the stretches, at most twice a template long, that hold enough of its word pairs."""
+    i = 0
+    while i < len(found):
+        seen, end, best = set(), i, i
+        while end < len(found) and found[end][0] - found[i][0] < 2 * size:
+            if found[end][3] not in seen:
+                seen.add(found[end][3])
+                best = end
+            end += 1
+        if len(seen) < SHARED_WORDING * size:
+            i += 1
+            continue
+        while any(found[i][3] == pair for *_, pair in found[i + 1 : best + 1]):
+            i += 1
+        if found[i][1] < found[best][2]:
+            yield found[i][1], found[best][2]
+        i = best + 1
+
+
 def _varied(template: str, rng: np.random.Generator) -> Iterator[str]:
     """Copies of a notice with words left out or other text around it."""
     words = template.split()
@@ -149,19 +218,14 @@ def _scanned(batches: Iterable[pa.RecordBatch], model: NoticeModel) -> Iterator[
     for batch in batches:
         found = []
         for text in batch.column(1).to_pylist():
-            at, own = 0, []
-            for line in text.split("\n"):
-                if notice := model.notice(line):
-                    own.append(dict(zip(("start", "end", "family", "probability", "likeness"), (at, at + len(line), *notice))))
-                at += len(line) + 1
-            found.append(own)
+            found.append([dict(zip(("start", "end", "family", "probability", "likeness"), n)) for n in model.notices(text)])
         yield pa.record_batch([batch.column(0), pa.array(found, kind)], ["doc_id", "notices"])
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
     """One row per document row: doc_id, families (sorted, comma-joined), n_notices, notices.
 
-    A notice is a paragraph (a line) with its place in code points, family, probability and the
+    A notice is a line, or the lines it is wrapped over, with its place in code points, family, probability and the
     share of a template's wording it has. Null and empty texts have none.
     """
     model = train(docs)
