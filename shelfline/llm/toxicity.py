@@ -139,11 +139,15 @@ def fit(sample: pa.Table, steps: int = 300, decay: float = 1e-4) -> tuple[np.nda
 
 
 def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
-    """Fit on a sample of at most 2 * SAMPLE_PER_CLASS labelled documents that are not held out."""
+    """Fit on a sample of at most 2 * SAMPLE_PER_CLASS labelled documents that are not held out.
+
+    Where documents share an id, the text with the least hash stands for it.
+    """
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("label"))
     chosen = [known.where(f"label = {k}").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_CLASS) for k in (0, 1)]
     chosen = F.broadcast(chosen[0].union(chosen[1]))
-    texts = docs.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id").select("label", "text")
+    texts = docs.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id")
+    texts = texts.groupBy("doc_id", "label").agg(F.min_by("text", F.xxhash64("text")).alias("text")).select("label", "text")
     return fit(texts.mapInArrow(_features, "label int, own array<int>, lost array<int>, gained array<int>").toArrow())
 
 

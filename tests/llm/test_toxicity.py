@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import zlib
 
+from shelfline.llm import toxicity
 from shelfline.llm.toxicity import toxicity_report, toxicity_scores
 
 DOCS = "doc_id long, text string, score double, label int, row string"
@@ -49,3 +50,12 @@ def test_real_rows(spark, small_root):
     docs, labels = (spark.read.parquet(f"{small_root}/{t}.parquet") for t in ("documents", "labels"))
     rated = toxicity_report(docs, labels).join(labels, "doc_id").where("held_out").collect()
     assert sum(r.predicted == r.toxic for r in rated) >= 0.9 * len(rated)
+
+
+def test_repeated_ids_do_not_enlarge_the_sample(spark, monkeypatch):
+    samples = []
+    monkeypatch.setattr(toxicity, "fit", samples.append)
+    docs = spark.createDataFrame([(i, f"text {i} {k}") for i in range(40) for k in range(25)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    toxicity.train(docs, labels)
+    assert samples[0].num_rows == labels.where(~toxicity.held_out()).count()
