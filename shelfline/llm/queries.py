@@ -10,8 +10,10 @@ from shelfline.llm.exact_duplicates import exact_duplicates
 from shelfline.llm.license_scan import license_notices
 from shelfline.llm.near_duplicates import near_duplicates
 from shelfline.llm.piece_tokens import tokenized
+from shelfline.llm.ranked_search import ranked_documents
 from shelfline.llm.repeated_passages import without_repeats
 from shelfline.llm.secret_scan import secret_report
+from shelfline.llm.token_alignment import alignment_report
 from shelfline.llm.toxicity import toxicity_report
 from shelfline.llm.warc_archive import page_report, write_archive
 from shelfline.sources.tables import read_table
@@ -73,3 +75,13 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in each document."""
     return license_notices(read_table(spark, root, "documents"))
+
+
+def benchmark_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The documents closest to each benchmark item by the words they share."""
+    return ranked_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def token_links(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers align in each document."""
+    return alignment_report(read_table(spark, root, "documents"))

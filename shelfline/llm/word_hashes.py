@@ -20,7 +20,9 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
 _FOLDED = _BYTES.copy()
 _FOLDED[65:91] = _BYTES[97:123]
-_IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: ASCII characters other than digits and letters.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
 
@@ -59,8 +61,8 @@ def _stretches(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
-def word_chunks(texts: pa.Array, fold_case: bool = False) -> Iterator[WordChunk]:
-    """Hashes of the words (runs of bytes other than space and \\t\\n\\v\\f\\r), about 2 MB at a time.
+def word_chunks(texts: pa.Array, fold_case: bool = False, gaps: np.ndarray = SPACES) -> Iterator[WordChunk]:
+    """Hashes of the words (runs of bytes that are not `gaps`: space and \\t\\n\\v\\f\\r), about 2 MB at a time.
 
     A null text has no words. A text longer than a chunk makes a chunk of its own.
     """
@@ -73,12 +75,12 @@ def word_chunks(texts: pa.Array, fold_case: bool = False) -> Iterator[WordChunk]
     row = 0
     while row < len(texts):
         last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, "right")) - 1)
-        yield _chunk(data[offsets[row] : offsets[last]], offsets[row : last + 1] - offsets[row], row, fold_case)
+        yield _chunk(data[offsets[row] : offsets[last]], offsets[row : last + 1] - offsets[row], row, fold_case, gaps)
         row = last
 
 
-def _chunk(data: np.ndarray, bounds: np.ndarray, first_row: int, fold_case: bool) -> WordChunk:
-    inside = ~_IS_SPACE[data]
+def _chunk(data: np.ndarray, bounds: np.ndarray, first_row: int, fold_case: bool, gaps: np.ndarray) -> WordChunk:
+    inside = ~gaps[data]
     edges = np.zeros(len(data) + 1, bool)
     edges[bounds] = True
     starts_here, ends_here = inside.copy(), inside.copy()
