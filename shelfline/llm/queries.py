@@ -9,6 +9,7 @@ from shelfline.llm.decontamination import benchmark_overlap
 from shelfline.llm.exact_duplicates import exact_duplicates
 from shelfline.llm.license_scan import license_notices
 from shelfline.llm.near_duplicates import near_duplicates
+from shelfline.llm.personal_data import personal_data_report
 from shelfline.llm.piece_tokens import tokenized
 from shelfline.llm.ranked_search import ranked_documents
 from shelfline.llm.repeated_passages import without_repeats
@@ -85,3 +86,8 @@ def benchmark_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def token_links(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of two tokenizers align in each document."""
     return alignment_report(read_table(spark, root, "documents"))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses and numbers of persons in documents, by place."""
+    return personal_data_report(read_table(spark, root, "documents"))

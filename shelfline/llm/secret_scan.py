@@ -7,8 +7,9 @@ used, a runs test and a test of correlation between neighbours.
 
 Random tokens have evenly spread p-values, ordinary strings have small ones, and the shorter a
 string is the more often it passes by chance. The share of false finds is therefore estimated for
-each encoding and length class on its own, from the surplus of p-values below one half over those
-above, and the level that a token must pass rises until that share is small enough.
+each encoding and length class, together with the next shorter and longer class, from the surplus of
+p-values below one half over those above, and the level that a token must pass rises until that share
+is small enough. Every different token counts once, so copies of a text change nothing.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.tables import stored, text_or_empty
+from shelfline.llm.tables import stored
+from shelfline.llm.text_columns import pattern_matches
 
 #: Kinds found by shape, in the order in which spans with the same start are listed.
 SHAPES = {
@@ -38,27 +40,6 @@ _ENCODINGS = {
 _BINS = 16
 
 
-def _matches(docs: DataFrame) -> DataFrame:
-    """(row, doc_id, kind, start, end, match) per match; rows without any have one with null kind.
-
-    A match starts after all gaps and matches before it, so running sums of their lengths give its
-    place in code points.
-    """
-    text = F.col("text")
-    found = []
-    for kind, pattern in [*SHAPES.items(), ("random", TOKEN)]:
-        matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-        gaps = F.when(F.size(matches) > 0, F.slice(F.split(text, pattern, -1), 1, F.size(matches)))
-        found.append(F.struct(F.lit(kind).alias("kind"), F.arrays_zip(gaps.alias("gap"), matches.alias("match")).alias("parts")))
-    rows = docs.select("doc_id", text_or_empty().alias("text")).withColumn("row", F.monotonically_increasing_id())
-    kinds = F.filter(F.array(*found), lambda k: F.size(k["parts"]) > 0)
-    each = rows.select("row", "doc_id", F.explode_outer(kinds).alias("k"))
-    each = each.select("row", "doc_id", F.col("k.kind").alias("kind"), F.posexplode_outer("k.parts").alias("i", "part"))
-    before = Window.partitionBy("row", "kind").orderBy("i")
-    end = F.sum(F.length("part.gap") + F.length("part.match")).over(before)
-    return each.select("row", "doc_id", "kind", (end - F.length("part.match")).alias("start"), end.alias("end"), F.col("part.match").alias("match"))
-
-
 def _valid_shape() -> Column:
     value = F.regexp_extract("match", SHAPES["assign"], 2)
     access = (F.col("kind") == "access") & (F.length("match") >= 20)
@@ -110,15 +91,17 @@ def randomness(tokens: DataFrame) -> DataFrame:
 
 
 def passing_levels(rated: DataFrame) -> DataFrame:
-    """(encoding, length_class, level): the least p-value at which false finds are rare enough."""
+    """(encoding, length_class, level): the least p-value at which at most FALSE_FINDS of the finds are false."""
     levels = [LEAST_P + 0.05 * i for i in range(10)]
-    upper = 2 * F.sum((F.col("p") >= 0.5).cast("long"))
-    columns = [F.sum((F.col("p") >= level).cast("long")).alias(f"n{i}") for i, level in enumerate(levels)]
-    counts = rated.groupBy("encoding", "length_class").agg(upper.alias("random"), *columns)
-    chosen = F.lit(None).cast("double")
+    different = rated.select("encoding", "length_class", "match", "p").dropDuplicates(["match"])
+    columns = [F.sum((F.col("p") >= level).cast("long")).alias(f"n{i}") for i, level in enumerate([*levels, 0.5])]
+    counts = different.groupBy("encoding", "length_class").agg(*columns)
+    near = Window.partitionBy("encoding").orderBy("length_class").rangeBetween(-1, 1)
+    counts = counts.select("encoding", "length_class", *[F.sum(f"n{i}").over(near).alias(f"n{i}") for i in range(len(columns))])
+    random, chosen = 2 * F.col(f"n{len(levels)}"), F.lit(None).cast("double")
     for i, level in reversed(list(enumerate(levels))):
-        surplus = F.col(f"n{i}") - F.col("random") * (1 - level)
-        chosen = F.when((F.col(f"n{i}") > 0) & (surplus <= F.greatest(FALSE_FINDS * F.col(f"n{i}"), F.sqrt(f"n{i}"))), F.lit(level)).otherwise(chosen)
+        false = F.col(f"n{i}") - random * (1 - level)
+        chosen = F.when((F.col(f"n{i}") > 0) & (false <= FALSE_FINDS * F.col(f"n{i}")), F.lit(level)).otherwise(chosen)
     return counts.select("encoding", "length_class", chosen.alias("level"))
 
 
@@ -129,7 +112,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     where no shape covers them. Null and empty texts have no spans.
     """
     order = F.array_position(F.array(*[F.lit(k) for k in [*SHAPES, "random"]]), F.col("kind"))
-    found = stored(_matches(docs).withColumn("kind", F.when(_valid_shape(), F.col("kind"))).withColumn("order", order), "secrets")
+    matches = pattern_matches(docs, SHAPES | {"random": TOKEN}).drop("before", "after")
+    found = stored(matches.withColumn("kind", F.when(_valid_shape(), F.col("kind"))).withColumn("order", order), "secrets")
     shapes = found.where("kind <> 'random'")
     tokens = found.where("kind = 'random'")
     covered = shapes.select("row", F.col("start").alias("s"), F.col("end").alias("e"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -12,3 +12,34 @@ def ascii_lower(text: Column) -> Column:
     """The text with A to Z in lower case and every other character unchanged."""
     plain = F.octet_length(text) == F.length(text)
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, _UPPER, _UPPER.lower()))
+
+
+def pattern_matches(docs: DataFrame, patterns: dict[str, str], around: int = 0) -> DataFrame:
+    """(row, doc_id, kind, start, end, match, before, after) per match of each pattern in `text`, by kind.
+
+    Places are in code points, the end is exclusive. Matches of a kind are leftmost and do not
+    overlap. A row without any match has one with a null kind, a null text counts as empty. `before`
+    and `after` are up to `around` characters beside the match, at most up to the next of its kind.
+
+    A match starts after all gaps and matches before it, so running sums of their lengths give its
+    place; the text itself stays in one row.
+    """
+    text, found = F.col("text"), []
+    for kind, pattern in patterns.items():
+        matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+        gaps = F.when(F.size(matches) > 0, F.split(text, pattern, -1))
+        lengths = F.transform(gaps, F.length)
+        before, after = F.transform(gaps, lambda g: F.right(g, F.lit(around))), F.transform(gaps, lambda g: F.left(g, F.lit(around)))
+        parts = F.arrays_zip(
+            F.slice(lengths, 1, F.size(matches)).alias("gap"),
+            matches.alias("match"),
+            F.slice(before, 1, F.size(matches)).alias("before"),
+            F.slice(after, 2, F.size(matches)).alias("after"),
+        )
+        found.append(F.struct(F.lit(kind).alias("kind"), parts.alias("parts")))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.monotonically_increasing_id())
+    kinds = F.filter(F.array(*found), lambda k: F.size(k["parts"]) > 0)
+    each = rows.select("row", "doc_id", F.explode_outer(kinds).alias("k"))
+    each = each.select("row", "doc_id", F.col("k.kind").alias("kind"), F.posexplode_outer("k.parts").alias("i", "part"))
+    end = F.sum(F.col("part.gap") + F.length("part.match")).over(Window.partitionBy("row", "kind").orderBy("i"))
+    return each.select("row", "doc_id", "kind", (end - F.length("part.match")).alias("start"), end.alias("end"), "part.match", "part.before", "part.after")

@@ -59,3 +59,16 @@ def test_repeated_rows_and_empty_table(spark):
 def test_whole_table(spark, small_root):
     docs = spark.read.parquet(f"{small_root}/documents.parquet")
     check([(r.doc_id, r.text) for r in docs.collect()], secret_report(docs).collect())
+
+
+def test_copies_change_no_spans(spark):
+    """Forty copies of a table have the spans of one; the tokens are made up, half of them not quite random."""
+    rng = random.Random(8)
+    symbols = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    token = lambda i: "".join(rng.choice(symbols if i % 2 else symbols[i % 5 :: 2]) for _ in range(30 + i % 20))
+    texts = [f"key {token(i)} end" for i in range(60)]
+    once = secret_report(spark.createDataFrame([(i, t, "", 0, "") for i, t in enumerate(texts)], SCHEMA)).collect()
+    often = secret_report(spark.createDataFrame([(i, t, "", 0, "") for i, t in enumerate(texts)] * 40, SCHEMA)).collect()
+    want = {r.doc_id: r.spans for r in once}
+    assert len(often) == 40 * len(once) and all(r.spans == want[r.doc_id] for r in often)
+    assert sum(r.n_random for r in once) > 20
