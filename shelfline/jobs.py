@@ -8,6 +8,7 @@ and return what was stored.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from shelfline.plans import (
     dashboard,
     drops,
     estimates,
-    incremental,
+    history,
     learning,
     models,
     quality,
@@ -57,9 +58,10 @@ def _impact(spark: SparkSession, root: str) -> DataFrame:
     return models.promotion_impact(_effectiveness(spark, root))
 
 
-def _store_and_read(spark: SparkSession, name: str, df: DataFrame, layout: dict | None = None) -> DataFrame:
+def _store_and_read(spark: SparkSession, name: str, df: DataFrame, layout: dict | None = None, key: str | None = None) -> DataFrame:
     """Write `df` as a new version of the named table in the session's mart store, publish it and
-    return the stored rows, in the columns and order of `df`."""
+    return the stored rows, in the columns and order of `df`. With `key`, the content key of its
+    inputs, the version can also be found by what it was made from."""
     store = work_root(spark, "marts")
     run = run_id()
     path = catalog.version_path(store, name, run)
@@ -67,11 +69,36 @@ def _store_and_read(spark: SparkSession, name: str, df: DataFrame, layout: dict
         df.write.mode("overwrite").parquet(path)
     else:
         catalog.write_month_partitioned(df, path, **layout)
-    catalog.publish(spark, store, {name: path}, run)
+    catalog.publish(spark, store, {name: path} | ({f"{name}@{key}": path} if key else {}), run)
+    return _as_written(spark, path, df)
+
+
+def _as_written(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
     stored = spark.read.parquet(path)
     return stored.select(*[F.col(c).cast(df.schema[c].dataType) for c in df.columns])
 
 
+def _served_path(spark: SparkSession, root: str, name: str, df: DataFrame, layout: dict) -> str:
+    """The folder of the mart made from the current files of the feed; built and stored if there is none."""
+    key = tables.content_key(spark, root, "sales_feed")
+    find = lambda: catalog.current_path(spark, work_root(spark, "marts"), f"{name}@{key}")
+    if find() is None:
+        _store_and_read(spark, name, df, layout, key)
+    return find()
+
+
+def served_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The stored sales summary, which the dashboard reads instead of the feed."""
+    df = _summary(spark, root)
+    return _as_written(spark, _served_path(spark, root, "sales_summary", df, SUMMARY_LAYOUT), df)
+
+
+def served_impact(spark: SparkSession, root: str) -> DataFrame:
+    """The stored promotion impact, which the dashboard reads instead of the feed."""
+    df = _impact(spark, root)
+    return _as_written(spark, _served_path(spark, root, "promotion_impact", df, IMPACT_LAYOUT), df)
+
+
 # Models ---------------------------------------------------------------------------------------
 
 
@@ -95,12 +122,12 @@ def promotion_effectiveness(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_summary(spark: SparkSession, root: str) -> DataFrame:
     """The daily sales fact, stored by month and sorted by channel and region within months."""
-    return _store_and_read(spark, "sales_summary", _summary(spark, root), SUMMARY_LAYOUT)
+    return _store_and_read(spark, "sales_summary", _summary(spark, root), SUMMARY_LAYOUT, tables.content_key(spark, root, "sales_feed"))
 
 
 def promotion_impact(spark: SparkSession, root: str) -> DataFrame:
     """The monthly promotion-lift fact, stored by report month, sorted by category and channel."""
-    return _store_and_read(spark, "promotion_impact", _impact(spark, root), IMPACT_LAYOUT)
+    return _store_and_read(spark, "promotion_impact", _impact(spark, root), IMPACT_LAYOUT, tables.content_key(spark, root, "sales_feed"))
 
 
 def product_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -124,44 +151,46 @@ FEED_SPAN = (date(2022, 1, 1), date(2024, 12, 31))
 
 
 def kpi_scorecards(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.kpi_scorecards(_summary(spark, root))
+    return dashboard.kpi_scorecards(served_summary(spark, root))
+
+
+def scorecards_by_filter(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.scorecards_by_filter(served_summary(spark, root))
 
 
 def revenue_trend_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.revenue_trend(_summary(spark, root), "month")
+    return dashboard.revenue_trend(served_summary(spark, root), "month")
 
 
 def revenue_trend_weekly(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.revenue_trend(_summary(spark, root), "week")
+    return dashboard.revenue_trend(served_summary(spark, root), "week")
 
 
 def promo_revenue_share(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.promo_revenue_share(_summary(spark, root))
+    return dashboard.promo_revenue_share(served_summary(spark, root))
 
 
 def promo_lift_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.promo_lift_by_category(_impact(spark, root))
+    return dashboard.promo_lift_by_category(served_impact(spark, root))
 
 
 def dashboard_filter(spark: SparkSession, root: str) -> DataFrame:
     """Slice the stored, month-partitioned summary; only overlapping month folders are read."""
-    stored = sales_summary(spark, root)
-    path = catalog.current_path(spark, work_root(spark, "marts"), "sales_summary")
-    fact = spark.read.parquet(path) if path else stored
+    fact = spark.read.parquet(_served_path(spark, root, "sales_summary", _summary(spark, root), SUMMARY_LAYOUT))
     sliced = dashboard.dashboard_filter(fact, DASHBOARD_START, DASHBOARD_END, DASHBOARD_CHANNELS, DASHBOARD_REGIONS)
     return sliced.select(*SUMMARY_COLUMNS)
 
 
 def channel_growth(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.channel_growth(_summary(spark, root))
+    return dashboard.channel_growth(served_summary(spark, root))
 
 
 def promo_response_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.promo_response_ranking(_impact(spark, root))
+    return dashboard.promo_response_ranking(served_impact(spark, root))
 
 
 def seasonal_demand(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.seasonal_demand(_summary(spark, root))
+    return dashboard.seasonal_demand(served_summary(spark, root))
 
 
 def delivery_health(spark: SparkSession, root: str) -> DataFrame:
@@ -184,7 +213,7 @@ def category_mix_by_region(spark: SparkSession, root: str) -> DataFrame:
 
 
 def channel_revenue_pivot(spark: SparkSession, root: str) -> DataFrame:
-    return reports.channel_revenue_pivot(_summary(spark, root))
+    return reports.channel_revenue_pivot(served_summary(spark, root))
 
 
 def revenue_pareto_skus(spark: SparkSession, root: str) -> DataFrame:
@@ -211,19 +240,23 @@ def delivery_lag_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trailing_7day_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return timeseries.trailing_7day_revenue(_summary(spark, root))
+    return timeseries.trailing_7day_revenue(served_summary(spark, root))
 
 
 def year_over_year_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return timeseries.year_over_year_monthly(_summary(spark, root))
+    return timeseries.year_over_year_monthly(served_summary(spark, root))
+
+
+def revenue_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.revenue_change_drivers(staged_sales(spark, root))
 
 
 def cumulative_revenue_ytd(spark: SparkSession, root: str) -> DataFrame:
-    return timeseries.cumulative_revenue_ytd(_summary(spark, root))
+    return timeseries.cumulative_revenue_ytd(served_summary(spark, root))
 
 
 def sales_anomaly_days(spark: SparkSession, root: str) -> DataFrame:
-    return timeseries.sales_anomaly_days(_summary(spark, root))
+    return timeseries.sales_anomaly_days(served_summary(spark, root))
 
 
 def stockout_streaks(spark: SparkSession, root: str) -> DataFrame:
@@ -243,7 +276,7 @@ def first_sale_cohorts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekend_uplift_by_channel(spark: SparkSession, root: str) -> DataFrame:
-    return timeseries.weekend_uplift_by_channel(_summary(spark, root))
+    return timeseries.weekend_uplift_by_channel(served_summary(spark, root))
 
 
 # Data quality ----------------------------------------------------------------------------------
@@ -354,8 +387,32 @@ def drop_current_rows(spark: SparkSession, root: str) -> DataFrame:
     return drops.drop_current_rows(tables.feed_drops(spark, root))
 
 
+def landed_history(spark: SparkSession, root: str) -> str:
+    """The store with the history and marts of this feed, brought up to date with the landed drop files.
+
+    The store is found by the content of the feed and the place where files land, so a later call
+    applies only what has landed since.
+    """
+    landing = hashlib.md5(tables.table_path(root, "feed_drops").encode()).hexdigest()[:12]
+    store = f"{work_root(spark, 'history')}/{tables.content_key(spark, root, 'sales_feed')}-{landing}"
+    history.start_history(spark, store, staged_sales(spark, root))
+    history.apply_landings(spark, store, tables.feed_drops(spark, root))
+    return store
+
+
 def history_merge(spark: SparkSession, root: str) -> DataFrame:
-    return drops.history_merge(staged_sales(spark, root), drops.drop_current_rows(tables.feed_drops(spark, root)))
+    """The stored history: the staged feed and the current drop lines."""
+    return history.merged_history(spark, landed_history(spark, root))
+
+
+def daily_drop_runs(spark: SparkSession, root: str) -> DataFrame:
+    """What each landing day changed in the stored history."""
+    return history.run_log(spark, landed_history(spark, root)).drop("priced_rows")
+
+
+def revenue_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Each change of a past day's revenue by late lines and restatements."""
+    return history.revenue_revisions(spark, landed_history(spark, root))
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
@@ -376,17 +433,8 @@ def batch_version_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_sales_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Build the summary from history, then apply the landed drop files month by month.
-
-    Only the month partitions holding dates touched by new or restated batches are rewritten; the
-    result equals a full rebuild over the history plus the current drop lines.
-    """
-    store = f"{work_root(spark, 'incremental')}/{run_id()}"
-    path = f"{store}/sales_summary"
-    history = staged_sales(spark, root)
-    catalog.write_month_partitioned(models.sales_summary(models.daily_channel_sales(history)), path, **SUMMARY_LAYOUT)
-    incremental.apply_drops(spark, path, history, tables.feed_drops(spark, root), SUMMARY_LAYOUT)
-    return incremental.current_summary(spark, path)
+    """The stored summary of the merged history, of which only months with changes are rebuilt."""
+    return history.stored_fact(spark, landed_history(spark, root), "sales_summary").select(*SUMMARY_COLUMNS)
 
 
 def drop_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -11,22 +11,37 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions import month_start, ratio_minus_one, safe_ratio, week_start
 
 
-def kpi_scorecards(summary: DataFrame) -> DataFrame:
-    """One row of headline figures; the unit price is the mean of the summary rows' means."""
-    return summary.agg(
+def _headline_figures() -> list[Column]:
+    return [
         F.sum("total_revenue").alias("total_revenue"),
         F.sum("total_transactions").alias("transactions"),
         F.sum("total_quantity_sold").alias("units_sold"),
         F.sum("promo_revenue").alias("promo_revenue"),
         F.sum("promo_transactions").alias("promo_transactions"),
         F.avg("avg_unit_price").alias("avg_unit_price"),
-    )
+    ]
+
+
+def kpi_scorecards(summary: DataFrame) -> DataFrame:
+    """One row of headline figures; the unit price is the mean of the summary rows' means."""
+    return summary.agg(*_headline_figures())
+
+
+def scorecards_by_filter(summary: DataFrame) -> DataFrame:
+    """The headline figures for each choice of month, channel and region, 'all' included.
+
+    The three flags tell a choice of 'all' from a null channel or region, which is a choice of its own.
+    """
+    flags = {"all_months": "month_start", "all_channels": "sales_channel", "all_regions": "region"}
+    choices = summary.withColumn("month_start", month_start(F.col("sale_date"))).cube(*flags.values())
+    figures = choices.agg(*[(F.grouping(column) == 1).alias(flag) for flag, column in flags.items()], *_headline_figures())
+    return figures.select(*flags, *flags.values(), *figures.columns[6:])
 
 
 def revenue_trend(summary: DataFrame, grain: str = "month") -> DataFrame:

@@ -151,6 +151,41 @@ SELECT sum(total_revenue) AS total_revenue,
   avg(avg_unit_price) AS avg_unit_price
 FROM summary"""
 
+SCORECARDS_BY_FILTER = with_ctes(ENRICHED, STAGED, DAILY, SUMMARY) + """
+SELECT grouping(month_start) = 1 AS all_months, grouping(sales_channel) = 1 AS all_channels, grouping(region) = 1 AS all_regions,
+  month_start, sales_channel, region,
+  sum(total_revenue) AS total_revenue, CAST(sum(total_transactions) AS BIGINT) AS transactions,
+  CAST(sum(total_quantity_sold) AS BIGINT) AS units_sold, sum(promo_revenue) AS promo_revenue,
+  CAST(sum(promo_transactions) AS BIGINT) AS promo_transactions, avg(avg_unit_price) AS avg_unit_price
+FROM (SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month_start, * FROM summary)
+GROUP BY CUBE (month_start, sales_channel, region)
+HAVING count(*) > 0"""
+
+REVENUE_CHANGE_DRIVERS = with_ctes(ENRICHED, STAGED) + """,
+sold AS (
+  SELECT region, sales_channel, sku, CAST(date_trunc('quarter', sale_date) AS DATE) AS quarter_start,
+    sum(sales_quantity) AS units, sum(revenue) AS revenue
+  FROM staged WHERE revenue IS NOT NULL GROUP BY ALL
+),
+earlier AS (SELECT * REPLACE (CAST(quarter_start + INTERVAL 1 YEAR AS DATE) AS quarter_start) FROM sold),
+both_years AS (
+  SELECT coalesce(a.quarter_start, b.quarter_start) AS quarter_start,
+    CASE WHEN a.sku IS NULL THEN b.region ELSE a.region END AS region,
+    CASE WHEN a.sku IS NULL THEN b.sales_channel ELSE a.sales_channel END AS sales_channel,
+    a.sku IS NOT NULL AS is_now, b.sku IS NOT NULL AS was_then,
+    coalesce(a.units, 0) AS u, coalesce(a.revenue, 0) AS r, coalesce(b.units, 0) AS u0, coalesce(b.revenue, 0) AS r0
+  FROM sold a FULL JOIN earlier b
+    ON a.quarter_start = b.quarter_start AND a.sku = b.sku
+    AND a.region IS NOT DISTINCT FROM b.region AND a.sales_channel IS NOT DISTINCT FROM b.sales_channel
+)
+SELECT region, sales_channel, quarter_start, sum(r) AS revenue, sum(r0) AS prev_revenue,
+  coalesce(sum(r - u * r0 / u0) FILTER (WHERE u > 0 AND u0 > 0), 0) AS price_effect,
+  coalesce(sum((u - u0) * r0 / u0) FILTER (WHERE u > 0 AND u0 > 0), 0) AS volume_effect,
+  coalesce(sum(r - r0) FILTER (WHERE NOT (u > 0 AND u0 > 0)), 0) AS assortment_effect
+FROM both_years
+GROUP BY region, sales_channel, quarter_start
+HAVING bool_or(is_now) AND bool_or(was_then)"""
+
 REVENUE_TREND_MONTHLY = with_ctes(ENRICHED, STAGED, DAILY, SUMMARY) + """
 SELECT CAST(date_trunc('month', sale_date) AS DATE) AS period_start, sales_channel,
   sum(total_revenue) AS revenue
@@ -661,6 +696,53 @@ INCREMENTAL_SALES_SUMMARY = with_ctes(
     DAILY.replace("FROM staged", "FROM merged"), SUMMARY,
 ) + "SELECT * FROM summary"
 
+#: The drop lines in the history at the end of every landing day, and what changed from one to the next.
+KNOWN_LINES = """
+days AS (
+  SELECT run_date, lead(run_date) OVER (ORDER BY run_date) AS next_date
+  FROM (SELECT DISTINCT CAST(landed_at AS DATE) AS run_date FROM feed_drops)
+),
+known AS (
+  SELECT run_date, next_date, source_file, line_no, parsed_date AS sale_date, CAST(units_sold AS DOUBLE) * price_unit AS revenue
+  FROM (
+    SELECT *, max(version) OVER (PARTITION BY run_date, batch) AS newest
+    FROM days JOIN lines ON CAST(landed_at AS DATE) <= run_date
+  )
+  WHERE version = newest AND parsed_date IS NOT NULL
+),
+moves AS (
+  SELECT coalesce(a.run_date, b.next_date) AS run_date, coalesce(a.sale_date, b.sale_date) AS sale_date, b.line_no IS NULL AS added
+  FROM known a FULL JOIN (SELECT * FROM known WHERE next_date IS NOT NULL) b
+    ON a.run_date = b.next_date AND a.source_file = b.source_file AND a.line_no = b.line_no
+  WHERE a.line_no IS NULL OR b.line_no IS NULL
+)"""
+
+DAILY_DROP_RUNS = with_ctes(ENRICHED, STAGED, DROP_LINES, KNOWN_LINES) + """
+SELECT run_date,
+  (SELECT count(DISTINCT (source_file, landed_at)) FROM feed_drops WHERE CAST(landed_at AS DATE) = run_date) AS landings,
+  (SELECT count(*) FROM moves m WHERE m.run_date = d.run_date AND added) AS rows_added,
+  (SELECT count(*) FROM moves m WHERE m.run_date = d.run_date AND NOT added) AS rows_removed,
+  (SELECT count(*) FROM lines WHERE CAST(landed_at AS DATE) = run_date AND parsed_date IS NULL) AS quarantined,
+  (SELECT count(DISTINCT date_trunc('month', sale_date)) FROM moves m WHERE m.run_date = d.run_date) AS months_changed,
+  (SELECT count(*) FROM staged) + (SELECT count(*) FROM known k WHERE k.run_date = d.run_date) AS history_rows,
+  (SELECT sum(revenue) FROM (SELECT revenue FROM staged UNION ALL SELECT revenue FROM known k WHERE k.run_date = d.run_date)) AS history_revenue
+FROM days d"""
+
+REVENUE_REVISIONS = with_ctes(ENRICHED, STAGED, DROP_LINES, KNOWN_LINES) + """,
+revised AS (
+  SELECT sale_date, run_date, count(*) FILTER (WHERE added) AS lines_added, count(*) FILTER (WHERE NOT added) AS lines_removed
+  FROM moves GROUP BY sale_date, run_date
+),
+fed AS (SELECT sale_date, sum(revenue) AS revenue FROM staged GROUP BY sale_date),
+dropped AS (SELECT run_date, next_date, sale_date, sum(revenue) AS revenue FROM known GROUP BY run_date, next_date, sale_date)
+SELECT r.sale_date, r.run_date AS revised_on, lines_added, lines_removed,
+  CASE WHEN f.revenue IS NOT NULL OR b.revenue IS NOT NULL THEN coalesce(f.revenue, 0) + coalesce(b.revenue, 0) END AS revenue_before,
+  CASE WHEN f.revenue IS NOT NULL OR a.revenue IS NOT NULL THEN coalesce(f.revenue, 0) + coalesce(a.revenue, 0) END AS revenue_after
+FROM revised r
+LEFT JOIN fed f ON f.sale_date = r.sale_date
+LEFT JOIN dropped b ON b.sale_date = r.sale_date AND b.next_date = r.run_date
+LEFT JOIN dropped a ON a.sale_date = r.sale_date AND a.run_date = r.run_date"""
+
 LATE_ARRIVAL_REPORT = with_ctes(DROP_LINES) + """
 SELECT source_file, any_value(batch_date) AS batch_date, any_value(version) AS version,
   min(landed_at) AS first_landed_at,

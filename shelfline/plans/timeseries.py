@@ -165,3 +165,36 @@ def weekend_uplift_by_channel(summary: DataFrame) -> DataFrame:
         )
         .withColumn("uplift", ratio_minus_one(F.col("weekend_mean"), F.col("weekday_mean")))
     )
+
+
+def revenue_change_drivers(staged: DataFrame) -> DataFrame:
+    """Each quarter's revenue change on the year before per region and channel, by what drove it.
+
+    For SKUs sold in both quarters the change splits into price (today's units at the other mean
+    price) and volume (more or fewer units at last year's price); the rest is assortment: SKUs
+    that came or went. The three add up to the change. Rows without revenue do not count.
+
+    Every row counts for its own quarter and, as last year's, for the one a year later, so both
+    sides meet in one grouping by SKU.
+    """
+    quarter = F.trunc("sale_date", "quarter")
+    sides = F.array(*[F.struct(F.add_months(quarter, 12 * later).alias("quarter_start"), F.lit(later).alias("later")) for later in (0, 1)])
+    rows = staged.where("revenue is not null").select("region", "sales_channel", "sku", "sales_quantity", "revenue", F.inline(sides))
+    of = lambda column, later: F.coalesce(F.sum(F.when(F.col("later") == later, F.col(column))), F.lit(0))
+    skus = rows.groupBy("region", "sales_channel", "quarter_start", "sku").agg(
+        of("sales_quantity", 0).alias("u"), of("revenue", 0).alias("r"), of("sales_quantity", 1).alias("u0"), of("revenue", 1).alias("r0"),
+        F.min("later").alias("first"), F.max("later").alias("last"),
+    )
+    u, r, u0, r0 = (F.col(c) for c in ("u", "r", "u0", "r0"))
+    in_both = (u > 0) & (u0 > 0)
+    effect = lambda condition, value: F.coalesce(F.sum(F.when(condition, value)), F.lit(0.0))
+    quarters = skus.groupBy("region", "sales_channel", "quarter_start").agg(
+        F.sum("r").alias("revenue"),
+        F.sum("r0").alias("prev_revenue"),
+        effect(in_both, r - u * F.try_divide(r0, u0)).alias("price_effect"),
+        effect(in_both, (u - u0) * F.try_divide(r0, u0)).alias("volume_effect"),
+        effect(~in_both, r - r0).alias("assortment_effect"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+    )
+    return quarters.where((F.col("first") == 0) & (F.col("last") == 1)).drop("first", "last")

@@ -22,6 +22,8 @@ CASES = {
     "product_dimension": ref.PRODUCT_DIMENSION,
     "calendar_dimension": ref.CALENDAR_DIMENSION,
     "kpi_scorecards": ref.KPI_SCORECARDS,
+    "scorecards_by_filter": ref.SCORECARDS_BY_FILTER,
+    "revenue_change_drivers": ref.REVENUE_CHANGE_DRIVERS,
     "revenue_trend_monthly": ref.REVENUE_TREND_MONTHLY,
     "revenue_trend_weekly": ref.REVENUE_TREND_WEEKLY,
     "promo_revenue_share": ref.PROMO_REVENUE_SHARE,
@@ -64,6 +66,8 @@ CASES = {
     "missing_sale_days": ref.MISSING_SALE_DAYS,
     "drop_current_rows": ref.DROP_CURRENT_ROWS,
     "history_merge": ref.HISTORY_MERGE,
+    "daily_drop_runs": ref.DAILY_DROP_RUNS,
+    "revenue_revisions": ref.REVENUE_REVISIONS,
     "incremental_sales_summary": ref.INCREMENTAL_SALES_SUMMARY,
     "late_arrival_report": ref.LATE_ARRIVAL_REPORT,
     "relanded_files": ref.RELANDED_FILES,
