@@ -14,12 +14,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 VERSION = "WARC/1.1\r\n"
+#: What opens a record of any version 1 archive.
+MARK = "WARC/1."
 SEGMENT_BYTES = 1 << 20
 CHUNK_BYTES = 16 << 10
 PAGE_URI = "urn:page:"
@@ -36,7 +39,7 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def _chunked(payload: bytes) -> bytes:
-    mark, out, at = VERSION.encode(), [], 0
+    mark, out, at = MARK.encode(), [], 0
     while at < len(payload):
         end = min(at + CHUNK_BYTES, len(payload))
         inside = payload.find(mark, at, min(end + len(mark), len(payload)))
@@ -71,7 +74,7 @@ def _segments(block: bytes, segment: int) -> list[bytes]:
     return parts
 
 
-def _records(batches: Iterable[pa.RecordBatch], segment: int) -> Iterator[pa.RecordBatch]:
+def _records(batches: Iterable[pa.RecordBatch], segment: int, written_at: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for page, url, payload, digest, size, origin in zip(*(c.to_pylist() for c in batch.columns)):
             revisit = origin is not None
@@ -86,7 +89,7 @@ def _records(batches: Iterable[pa.RecordBatch], segment: int) -> Iterator[pa.Rec
             out = []
             for k, part in enumerate(parts, 1):
                 name = f"<{PAGE_URI}{page}>" if k == 1 else f"<{PAGE_URI}{page}#{k}>"
-                head = f"WARC-Type: {'continuation' if k > 1 else 'revisit' if revisit else 'response'}\r\nWARC-Record-ID: {name}\r\n"
+                head = f"WARC-Type: {'continuation' if k > 1 else 'revisit' if revisit else 'response'}\r\nWARC-Record-ID: {name}\r\nWARC-Date: {written_at}\r\n"
                 head += common if k == 1 else f"WARC-Segment-Origin-ID: <{PAGE_URI}{page}>\r\n"
                 if len(parts) > 1:
                     head += f"WARC-Segment-Number: {k}\r\n"
@@ -112,29 +115,33 @@ def write_archive(pages: DataFrame, path: str, segment: int = SEGMENT_BYTES) ->
     place = F.row_number().over(Window.partitionBy("page_id", "digest").orderBy("page_id"))
     joined = own.join(origins, ["page_id", "digest"]).withColumn("place", place).where("place = 1")
     stored_payload = F.when(F.col("origin").isNull(), payload)
+    written_at = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = joined.select("page_id", "url", stored_payload.alias("payload"), "digest", "size", "origin")
-    texts = records.mapInArrow(lambda batches: _records(batches, segment), "value binary").select(F.col("value").cast("string").alias("value"))
+    texts = records.mapInArrow(lambda batches: _records(batches, segment, written_at), "value binary").select(F.col("value").cast("string").alias("value"))
     texts.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(path)
 
 
 def _parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Headers and content of each record; a record may come in several pieces."""
     names = ["record_id", "type", "headers", "content"]
-    head, content, missing = None, [], 0
+    head, content, missing, begun = None, [], 0, b""
 
     def row():
         return (head.get("warc-record-id"), head.get("warc-type"), list(head.items()), b"".join(content))
 
-    mark = VERSION.encode()
+    mark = MARK.encode()
     for batch in batches:
         out = []
         for piece in batch.column(0).to_pylist():
             if missing > 0:
                 more = mark + piece
-            elif not piece.strip():
+            elif not (begun + piece).strip():
                 continue
             else:
-                lines, _, more = piece.partition(b"\r\n\r\n")
+                lines, end, more = (begun + piece).partition(b"\r\n\r\n")
+                begun = b"" if end else begun + piece + mark
+                if not end:
+                    continue  # The mark stood in a header, as part of an address.
                 head = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines.decode("utf-8", "replace").split("\r\n"))}
                 content, missing = [], int(head["content-length"])
             content.append(more[:missing])
@@ -175,7 +182,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     Columns: record_id, type, uri, refers_to, digest, size (of the whole payload), payload (null for
     a revisit). A record cut short, a missing segment or a wrong total length is an error.
     """
-    pieces = spark.read.option("lineSep", VERSION).text(path).select(F.col("value").cast("binary").alias("value"))
+    pieces = spark.read.option("lineSep", MARK).text(path).select(F.col("value").cast("binary").alias("value"))
     parse = lambda p: p.mapInArrow(_parsed, "record_id string, type string, headers map<string,string>, content binary")
     records = parse(pieces).where(F.col("type").isin("response", "revisit", "continuation"))
     number = F.coalesce(F.col("headers")["warc-segment-number"].cast("int"), F.lit(1))
