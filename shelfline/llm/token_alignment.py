@@ -28,11 +28,12 @@ from pyspark.sql import functions as F
 from shelfline.llm.tables import stored
 
 #: Bytes of text aligned at once, and at most covered by one pointer pair.
-BATCH_BYTES, LANE_BYTES = 4 << 20, 1 << 10
+BATCH_BYTES, LANE_BYTES = 1 << 20, 1 << 10
 #: How a byte-level vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The fast encoder cannot split longer runs of white space.
 _LONG_SPACE = re.compile(r"\s{1000}")
+_NO_TOKENS = np.zeros(0, np.int32)
 
 
 @dataclass(frozen=True)
@@ -90,14 +91,16 @@ class _Encoders:
         piece = self._pieces.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self._pieces.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def a(self, text: str) -> list[int]:
+    def a(self, text: str) -> np.ndarray:
+        if not text:
+            return _NO_TOKENS
         text = " " + text
         if _LONG_SPACE.search(text):
-            return self._any.encode(text, add_special_tokens=False).ids
-        return self._fast.encode_ordinary(text)
+            return np.array(self._any.encode(text, add_special_tokens=False).ids, np.int32)
+        return self._fast.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
 
-    def b(self, texts: list[str]) -> list[list[int]]:
-        return self._pieces.encode(texts, num_threads=1)
+    def b(self, text: str) -> np.ndarray:
+        return np.array(self._pieces.encode(text, num_threads=1), np.int32) if text else _NO_TOKENS
 
 
 @lru_cache(maxsize=2)
@@ -141,9 +144,8 @@ def shared_ends(ends_a: np.ndarray, ends_b: np.ndarray, bounds: np.ndarray) -> t
         a, b = a + (x <= y), b + (y <= x)
 
 
-def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    first = np.cumsum([0, *map(len, ids)])
-    return np.fromiter((i for own in ids for i in own), np.int32, int(first[-1])), first
+def _flat(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    return np.concatenate([_NO_TOKENS, *ids]), np.cumsum([0, *map(len, ids)])
 
 
 def _spelled(ids: np.ndarray, first: np.ndarray, spelling: pa.Array) -> tuple[memoryview, np.ndarray, np.ndarray]:
@@ -156,7 +158,7 @@ def _spelled(ids: np.ndarray, first: np.ndarray, spelling: pa.Array) -> tuple[me
 def align(texts: list[str | None], encoders: _Encoders) -> Aligned:
     """Null and empty texts have no tokens, nor has one that either tokenizer does not spell exactly."""
     present = [t or "" for t in texts]
-    ids_a, ids_b = [encoders.a(t) if t else [] for t in present], [own if t else [] for t, own in zip(present, encoders.b(present))]
+    ids_a, ids_b = [encoders.a(t) for t in present], [encoders.b(t) for t in present]
     while True:
         (flat_a, first_a), (flat_b, first_b) = _flat(ids_a), _flat(ids_b)
         (data_a, ends_a, bounds), (data_b, ends_b, bounds_b) = _spelled(flat_a, first_a, encoders.bytes_a), _spelled(flat_b, first_b, encoders.bytes_b)
@@ -166,7 +168,7 @@ def align(texts: list[str | None], encoders: _Encoders) -> Aligned:
         for i, text in enumerate(present):
             exact = b" " + text.encode()
             if text and not exact == data_a[bounds[i] : bounds[i + 1]] == data_b[bounds_b[i] : bounds_b[i + 1]]:
-                present[i], ids_a[i], ids_b[i] = "", [], []
+                present[i], ids_a[i], ids_b[i] = "", _NO_TOKENS, _NO_TOKENS
     return Aligned(flat_a, flat_b, first_a, first_b, *shared_ends(ends_a, ends_b, bounds))
 
 
