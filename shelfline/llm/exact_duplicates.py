@@ -71,10 +71,13 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns; one row where a document is repeated."""
-    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("own_id"), F.col("text_sha256").alias("own_digest"))
+    """The documents that stay, with all their columns; one row where a document is repeated.
+
+    Whole rows are shuffled once: the choice among repeated rows uses the join's partitioning.
+    """
+    key = F.concat_ws(":", F.col("doc_id").cast("string"), F.col("digest"))
+    kept = exact_duplicates(docs).where("kept").select("doc_id", F.col("text_sha256").alias("digest")).select(key.alias("key"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    keyed = docs.select(row, "doc_id", _digest().alias("digest"))
-    joined = keyed.join(kept, keyed["doc_id"].eqNullSafe(kept["own_id"]) & (keyed["digest"] == kept["own_digest"]))
-    place = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy("doc_id"))
-    return joined.withColumn("place", place).where("place = 1").select("row.*")
+    rows = docs.select(row, "doc_id", _digest().alias("digest")).select("row", key.alias("key")).join(kept, "key", "left_semi")
+    place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return rows.withColumn("place", place).where("place = 1").select("row.*")
