@@ -10,13 +10,12 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from shelfline.llm.tables import text_or_empty
 
@@ -151,22 +150,27 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     return fit(texts.mapInArrow(_features, "label int, own array<int>, lost array<int>, gained array<int>").toArrow())
 
 
-def _scores(batches: Iterable[pa.RecordBatch], weights: np.ndarray, bias: float) -> Iterator[pa.RecordBatch]:
+def _scorer(weights: np.ndarray, bias: float) -> Callable[[pa.Array], pa.Array]:
+    """Scores texts; a task remembers the weights of the words it has seen."""
     known: dict[str, float] = {}
-    for batch in batches:
-        scores = []
-        for text in batch.column(1).to_pylist():
-            total = bias
-            for word in set(_WORD.findall(text.lower())):
-                weight = known.get(word)
-                if weight is None:
-                    if len(known) > 500_000:
-                        known.clear()
-                    weight = known[word] = float(weights[list(_buckets(word))].sum())
-                total += weight
-            scores.append(total)
-        values = 1 / (1 + np.exp(-np.clip(np.array(scores, float), -30, 30)))
-        yield pa.record_batch([batch.column(0), pa.array(values)], ["row", "score"])
+
+    def total(text: str) -> float:
+        added = bias
+        for word in set(_WORD.findall(text.lower())):
+            weight = known.get(word)
+            if weight is None:
+                if len(known) > 200_000:
+                    known.clear()
+                weight = known[word] = float(weights[list(_buckets(word))].sum())
+            added += weight
+        return added
+
+    def scores(texts: pa.Array) -> pa.Array:
+        # One text at a time is turned into a Python string, whatever the batch holds.
+        totals = np.fromiter((total(text.as_py()) for text in texts), float, len(texts))
+        return pa.array(1 / (1 + np.exp(-np.clip(totals, -30, 30))))
+
+    return scores
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -174,12 +178,10 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Null texts count as empty. Without labels of both kinds every text gets the score of the only
     kind there is, or 0. Labels other than 0 and 1 are ignored; of several for one document the
-    highest counts. No column but the text has a part in a score.
+    highest counts. No column but the text has a part in a score, nor does any other leave Spark.
     """
-    weights, bias = train(docs, labels)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), text_or_empty().alias("text"))
-    schema = StructType([rows.schema["row"], StructField("score", DoubleType())])
-    return rows.mapInArrow(lambda batches: _scores(batches, weights, bias), schema)
+    score = F.arrow_udf(_scorer(*train(docs, labels)), "double")
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), score(text_or_empty()).alias("score"))
 
 
 def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
