@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import corpus_pipeline
+from shelfline.llm import near_duplicates as near_duplicates_module
 from shelfline.llm.components import connected_components
 from shelfline.llm.near_duplicates import near_duplicates, without_near_duplicates
 
@@ -56,6 +57,37 @@ def test_equals_all_pairs(spark):
     assert all(r.class_size == sizes[r.class_id] for r in got)
 
 
+def family(rng, members, words=200, changes=5):
+    """Texts that differ from a common one in places of their own: any two of them are just under 0.8 alike."""
+    base = [f"w{rng.randint(0, 5000)}" for _ in range(words)]
+    for _ in range(members):
+        text = list(base)
+        for place in range(rng.randint(0, 19), words, words // changes):
+            text[place] = f"x{rng.randint(0, 10**9)}"
+        yield " ".join(text)
+
+
+def test_pairs_grow_with_a_family_and_not_with_its_square(spark, monkeypatch):
+    compared = []
+    similarity = near_duplicates_module._pairs_by_shared_differences
+    monkeypatch.setattr(near_duplicates_module, "_pairs_by_shared_differences", lambda *a: compared.append(similarity(*a)) or compared[-1])
+    for members in (200, 400):
+        rows = [(i, t, "", 0, 0) for i, t in enumerate(family(random.Random(6), members))]
+        got = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()}
+        want = brute_classes(rows, 0.8)
+        assert sum(got[i] == want[i] for i in want) >= 0.9 * members
+    assert all(pairs.distinct().count() <= 20 * members for pairs, members in zip(compared, (200, 400)))
+
+
+def test_recall_on_a_whole_table(spark, small_root):
+    """At least nine in ten pairs that are 0.8 alike without any weights are in one class."""
+    docs = spark.read.parquet(f"{small_root}/documents.parquet")
+    sets = {r.doc_id: shingles(r.text or "") for r in docs.collect()}
+    got = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
+    alike = [(i, j) for i, a in sets.items() for j, b in sets.items() if i < j and a and b and len(a & b) >= 0.8 * len(a | b)]
+    assert len(alike) > 10 and sum(got[i] == got[j] for i, j in alike) >= 0.9 * len(alike)
+
+
 def test_one_of_each_class_stays(spark):
     rows = made_rows()
     docs = spark.createDataFrame([*rows, (None, "none", "", 1, 1)], SCHEMA)
