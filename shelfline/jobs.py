@@ -437,17 +437,36 @@ def incremental_sales_summary(spark: SparkSession, root: str) -> DataFrame:
     return history.stored_fact(spark, landed_history(spark, root), "sales_summary").select(*SUMMARY_COLUMNS)
 
 
-def drop_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the drop table into a fresh accepted table and return its final state."""
+def _ingested(spark: SparkSession, root: str) -> str:
+    """Stream the drop table into a fresh store and return its folder."""
     store = f"{work_root(spark, 'drop_ingest')}/{run_id()}"
     drop_stream.ingest_drops(spark, root, store, glob="feed_drops.parquet")
-    return drop_stream.accepted_lines(spark, store)
+    return store
 
 
-def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+def drop_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The dated drop lines, after the whole drop table has streamed."""
+    return drop_stream.accepted_lines(spark, _ingested(spark, root))
+
+
+def drop_ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The undated drop lines that the ingest sets aside, whole, to be repaired and sent again."""
+    return drop_stream.quarantined_lines(spark, _ingested(spark, root))
+
+
+def _streamed_revenue(spark: SparkSession, root: str) -> str:
     store = f"{work_root(spark, 'stream_daily_revenue')}/{run_id()}"
     drop_stream.stream_daily_revenue(spark, root, store, glob="feed_drops.parquet")
-    return drop_stream.daily_revenue_totals(spark, store)
+    return store
+
+
+def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return drop_stream.daily_revenue_totals(spark, _streamed_revenue(spark, root))
+
+
+def stream_too_late_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The drop lines that the streamed revenue leaves out for lateness, to be posted separately."""
+    return drop_stream.too_late_lines(spark, _streamed_revenue(spark, root))
 
 
 # Loads and builds ------------------------------------------------------------------------------

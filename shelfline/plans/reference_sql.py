@@ -807,6 +807,20 @@ WHERE parsed_date IS NOT NULL AND parsed_date >= batch_date - 7
 GROUP BY 1, 2, 3"""
 
 
+DROP_INGEST_QUARANTINE = with_ctes(DROP_LINES) + """
+SELECT source_file, line_no, date, sku, brand, segment, category, channel, region, pack_type, price_unit,
+  promotion_flag, delivery_days, stock_available, delivered_qty, units_sold, landed_at
+FROM lines
+WHERE parsed_date IS NULL"""
+
+STREAM_TOO_LATE_LINES = with_ctes(DROP_LINES, CURRENT) + """
+SELECT source_file, line_no, batch_date, parsed_date AS sale_date, CAST(batch_date - parsed_date AS INTEGER) AS days_late,
+  sku, brand, segment, category, channel, region, pack_type, price_unit, promotion_flag, delivery_days,
+  stock_available, delivered_qty, units_sold
+FROM current_lines
+WHERE parsed_date < batch_date - 7"""
+
+
 # Estimates ---------------------------------------------------------------------------------------
 
 PRICE_ELASTICITY_BY_CATEGORY = with_ctes(ENRICHED, STAGED) + """,

@@ -74,7 +74,9 @@ CASES = {
     "drop_freshness": ref.DROP_FRESHNESS,
     "batch_version_totals": ref.BATCH_VERSION_TOTALS,
     "drop_ingest": ref.DROP_INGEST,
+    "drop_ingest_quarantine": ref.DROP_INGEST_QUARANTINE,
     "stream_daily_revenue": ref.STREAM_DAILY_REVENUE,
+    "stream_too_late_lines": ref.STREAM_TOO_LATE_LINES,
     "price_elasticity_by_category": ref.PRICE_ELASTICITY_BY_CATEGORY,
     "canonical_sales_summary": ref.CANONICAL_SALES_SUMMARY,
 }
