@@ -525,6 +525,15 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return learning.demand_forecast(staged_sales(spark, root))
 
 
+#: The last day the tested forecast knows; four weeks of history follow it.
+BACKTEST_END = date(2024, 12, 3)
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The demand forecast of the last four weeks, against actual sales and a naive forecast."""
+    return learning.forecast_backtest(staged_sales(spark, root), BACKTEST_END)
+
+
 def promo_uplift_model(spark: SparkSession, root: str) -> DataFrame:
     return learning.promo_uplift_model(staged_sales(spark, root))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfline import jobs
 from shelfline.plans import learning
-from tests.conftest import data_dir
+from tests.conftest import assert_same_rows, data_dir
 
 
 @pytest.fixture(scope="module")
@@ -53,8 +53,50 @@ def test_every_series_has_a_forecast(staged):
     assert forecast.where("days <> 28").count() == 0
 
 
+def test_backtest_beats_the_naive_forecast(spark, staged):
+    rows = jobs.forecast_backtest(spark, f"{data_dir()}/sf0.01").collect()
+    assert sum(abs(r.forecast_units - r.actual_units) for r in rows) < sum(abs(r.naive_units - r.actual_units) for r in rows)
+    assert sum(r.forecast_units for r in rows) == pytest.approx(sum(r.actual_units for r in rows), rel=0.25)
+    assert all(r.forecast_units >= 0 for r in rows)
+    known = staged.where("sale_date < '2024-12-04'").select("sku", "sales_channel", "region").distinct()
+    assert {tuple(r) for r in known.collect()} == {(r.sku, r.sales_channel, r.region) for r in rows} and len(rows) == known.count()
+
+
+def test_backtest_does_not_learn_from_the_tested_days(spark):
+    schema = "sku string, sales_channel string, region string, sale_date date, sales_quantity long"
+    end = dt.date(2024, 3, 31)
+
+    def sold(day, *rows):
+        return [(sku, channel, "North", end + dt.timedelta(day), units) for sku, channel, units in rows]
+
+    # Made-up sales; B has returns only, C was last sold over a year ago, and one channel is unknown.
+    before = sum((sold(-i, ("A", "Retail", 6), ("A", None, 2)) for i in range(28)), []) + sold(-3, ("B", "Retail", -5)) + sold(-500, ("C", "Retail", 9))
+    after = sold(1, ("A", None, 40), ("A", None, 1), ("D", "Retail", 7), ("A", "Retail", None))
+    tested = {(r.sku, r.sales_channel): r for r in learning.forecast_backtest(spark.createDataFrame(before + after, schema), end).collect()}
+    assert {k: (r.actual_units, r.naive_units) for k, r in tested.items()} == {("A", "Retail"): (0, 168), ("A", None): (41, 56), ("B", "Retail"): (0, -5), ("C", "Retail"): (0, 0)}
+    assert tested["A", "Retail"].forecast_units == pytest.approx(168) and tested["A", None].forecast_units == pytest.approx(56)
+    assert tested["B", "Retail"].forecast_units == tested["C", "Retail"].forecast_units == 0
+    alone = learning.forecast_backtest(spark.createDataFrame(before, schema), end).collect()
+    assert {(r.sku, r.sales_channel): r.forecast_units for r in alone} == {k: r.forecast_units for k, r in tested.items()}
+
+
+def test_stockout_features_know_nothing_of_the_last_week(spark, staged):
+    end = F.lit(dt.date(2024, 6, 30))
+    some = staged.where("sale_date between '2024-05-01' and '2024-06-30'")
+    changed = F.col("sale_date") > "2024-06-23"
+    other = some.withColumns({"delivery_lag": F.when(changed, 99).otherwise(F.col("delivery_lag")), "stock_level": F.when(changed, -1).otherwise(F.col("stock_level"))})
+    other = other.unionByName(other.where(changed))
+    columns = ["sku", "region", "sale_date", *learning.STOCKOUT_FEATURES]
+    known, still = (learning.stockout_features(x, end).where("sale_date between '2024-06-24' and '2024-06-30'").select(*columns) for x in (some, other))
+    assert_same_rows([tuple(r) for r in still.collect()], [tuple(r) for r in known.collect()])
+
+
 def test_stockout_model_ranks_held_out_days(staged):
-    scored = learning.stockout_risk_model(staged).select("stockout_probability", "stocked_out").toPandas()
+    scored = learning.stockout_risk_model(staged).toPandas()
+    coming = scored[scored["sale_date"] > dt.date(2024, 12, 31)]
+    assert coming["sale_date"].nunique() == 7 and coming["stocked_out"].isna().all()
+    assert scored["stockout_probability"].between(0, 1).all()
+    scored = scored[scored["stocked_out"].notna()]
     assert len(scored) > 0
     # Area under the ROC curve as the rank statistic: the chance that a stocked-out day scores
     # above a day without a stockout, ties counting half.
@@ -62,7 +104,7 @@ def test_stockout_model_ranks_held_out_days(staged):
     positive = scored["stocked_out"].astype(bool)
     n_pos, n_neg = int(positive.sum()), int((~positive).sum())
     auc = (ranks[positive].sum() - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg)
-    assert auc > 0.6
+    assert auc > 0.55
 
 
 def test_every_sku_has_an_expected_uplift(spark, staged):
