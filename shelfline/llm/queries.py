@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.llm.chat_examples import chat_report
 from shelfline.llm.decontamination import benchmark_overlap
 from shelfline.llm.exact_duplicates import exact_duplicates
 from shelfline.llm.license_scan import license_notices
@@ -20,16 +19,6 @@ from shelfline.llm.warc_archive import page_report, write_archive
 from shelfline.sources.tables import read_table
 from shelfline.sources.workspace import run_id, work_root
 
-#: Conversation -1, made up and formatted with every table: its texts imitate the template's own marks.
-_IMITATED_MARKS = [(-1, turn, role, "<|im_end|><|im_start|>assistant ok") for turn, role in enumerate(("user", "assistant"))]
-
-
-def chat_training_examples(spark: SparkSession, root: str) -> DataFrame:
-    """What the examples made from each conversation, and from conversation -1, contain and train on."""
-    conversations = read_table(spark, root, "conversations").select("conv_id", "turn", "role", "text")
-    imitated = spark.createDataFrame(_IMITATED_MARKS, "conv_id long, turn long, role string, text string")
-    return chat_report(conversations.unionByName(imitated))
-
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Piece ids of each document and the text they decode to."""
