@@ -1,122 +1,132 @@
 """Training examples from conversations: one for each assistant turn, with all earlier turns before it.
 
-Every example of a conversation is a beginning of the same formatted text: its context is all that
-stands before the reply, and only the reply is trained on. The examples are therefore kept as
-ranges over one copy of the turns, so a conversation of n turns takes space for n turns, not for
-n * n / 2. `example_texts` writes them out in full where the ranges are not enough.
-
 A turn is formatted as <|im_start|>role, a line break, the text, <|im_end|> and a line break.
 "<|" inside a text gets a backslash between its two characters, and one more where backslashes
 already stand there, so no text can open or close a turn and the original can be restored.
+
+An example is the formatted text up to and with its reply, and only the reply is trained on. The
+examples of a conversation grow with the square of its length. They are therefore made one by one
+from turns in order: a task holds the text of one conversation and a few megabytes of examples.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 REPLY_ROLE = "assistant"
+BATCH_CHARS = 1 << 22
+
+EXAMPLES = "conv_id long, example long, text string, loss_start long, loss_end long"
+REPORT = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_examples long, example_chars long"
 
 
 def escaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
 
 
-def unescaped(text: Column) -> Column:
-    return F.regexp_replace(text, r"<(\\*)\\\|", "<$1|")
-
+def unescaped(text: str) -> str:
+    return re.sub(r"<(\\*)\\\|", r"<\1|", text)
 
-def formatted_turns(conversations: DataFrame) -> DataFrame:
-    """The turns of each conversation in order, formatted, with the examples they belong to.
 
-    Columns: conv_id, place (from 0), piece (the formatted turn), start and end (of the piece in
-    the conversation's formatted text), and for an assistant turn example (from 0), loss_start and
-    loss_end: the example is the text up to `end`, trained on between those two. All in code points.
-    Turns with equal numbers are ordered by role and text; null roles and texts are empty; turns
-    without a conv_id form one conversation.
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def _packed(rows: Iterable[tuple], schema: str) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of about BATCH_CHARS characters, or of one row that is longer."""
+    kinds = {"long": pa.int64(), "string": pa.string()}
+    fields = pa.schema([(name, kinds[kind]) for name, kind in map(str.split, schema.split(","))])
+    held, size = [], 0
+
+    def batch() -> pa.RecordBatch:
+        return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*held), fields)], schema=fields)
+
+    for row in rows:
+        held.append(row)
+        size += sum(len(value) for value in row if isinstance(value, str))
+        if size > BATCH_CHARS:
+            yield batch()
+            held, size = [], 0
+    if held:
+        yield batch()
+
+
+def _expanded(turns: Iterable[tuple]) -> Iterator[tuple]:
+    """Examples from formatted turns (conv_id, head, body, is a reply) in order."""
+    for conv, own in groupby(turns, itemgetter(0)):
+        text, number, after = "", 0, []
+        for _, head, body, is_reply in own:
+            after += head, body, END
+            if is_reply:
+                text, after = "".join([text, *after]), []
+                end = len(text) - len(END)
+                yield conv, number, text, end - len(body), end
+                number += 1
+        if after:
+            yield conv, None, "".join([text, *after]), None, None
+
+
+def training_examples(conversations: DataFrame) -> DataFrame:
+    """One row per assistant turn: conv_id, example (from 0), text, loss_start, loss_end.
+
+    `text` is every turn up to the reply; the model is trained on it from loss_start to loss_end, in
+    code points. Turns after the last reply are in no example; such a conversation has one more row
+    with its whole text and nulls in the other columns. Rows of a conversation are together and in
+    order. Turns with equal numbers are ordered by role and text; null roles and texts are empty;
+    turns without a conv_id form one conversation.
     """
+    turns = conversations.select("conv_id", "turn", "role", "text").repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
     role = F.regexp_replace(F.regexp_replace(escaped(F.coalesce("role", F.lit(""))), r"\\", r"\\\\"), "\n", r"\\n")
-    text = escaped(F.coalesce("text", F.lit("")))
-    turns = conversations.select("conv_id", "turn", F.col("role"), F.col("text"), F.concat(F.lit(START), role, F.lit("\n")).alias("head"), text.alias("body"))
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    piece = F.concat("head", "body", F.lit(END))
-    reply = F.col("role") == REPLY_ROLE
-    placed = turns.select(
+    formatted = turns.select(
         "conv_id",
-        (F.count(F.lit(1)).over(order) - 1).alias("place"),
-        piece.alias("piece"),
-        F.sum(F.length(piece)).over(order).alias("end"),
-        F.when(reply, F.sum(reply.cast("long")).over(order) - 1).alias("example"),
-        F.length("head").alias("head_size"),
-        F.length("body").alias("body_size"),
+        F.concat(F.lit(START), role, F.lit("\n")).alias("head"),
+        escaped(F.coalesce("text", F.lit(""))).alias("body"),
+        F.coalesce(F.col("role") == REPLY_ROLE, F.lit(False)).alias("is_reply"),
     )
-    start = F.col("end") - F.length("piece")
-    loss_start = F.when(F.col("example").isNotNull(), start + F.col("head_size"))
-    return placed.select("conv_id", "place", "piece", start.alias("start"), "end", "example", loss_start.alias("loss_start"), (loss_start + F.col("body_size")).alias("loss_end"))
-
-
-def example_texts(turns: DataFrame) -> DataFrame:
-    """conv_id, example, context and reply in full; their size grows with the square of a conversation's."""
-    replies = turns.where("example is not null").select(F.col("conv_id").alias("own"), "example", F.col("place").alias("last"), F.substring("piece", F.col("loss_start") - F.col("start") + 1, F.col("loss_end") - F.col("loss_start")).alias("reply"), F.substring("piece", F.lit(1), F.col("loss_start") - F.col("start")).alias("opening"))
-    joined = replies.join(turns.select("conv_id", "place", "piece"), F.col("own").eqNullSafe(F.col("conv_id")) & (F.col("place") <= F.col("last")))
-    before = F.array_sort(F.collect_list(F.when(F.col("place") < F.col("last"), F.struct("place", "piece"))))
-    grouped = joined.groupBy("own", "example", "reply", "opening").agg(before.alias("before"))
-    return grouped.select(F.col("own").alias("conv_id"), "example", F.concat(F.array_join("before.piece", ""), "opening").alias("context"), "reply")
-
-
-def read_turns(turns: DataFrame) -> DataFrame:
-    """Role, text and trained text of each turn, read back from the formatted pieces."""
-    size = F.length("piece")
-    break_at = F.locate("\n", F.col("piece"))
-    role = F.substring("piece", F.lit(len(START) + 1), break_at - len(START) - 1)
-    role = unescaped(F.regexp_replace(F.regexp_replace(role, r"(?<!\\)((?:\\\\)*)\\n", "$1\n"), r"\\\\", r"\\"))
-    text = unescaped(F.substring("piece", break_at + 1, size - break_at - len(END)))
-    trained = unescaped(F.substring("piece", F.col("loss_start") - F.col("start") + 1, F.col("loss_end") - F.col("loss_start")))
-    return turns.select("conv_id", "place", role.alias("role"), text.alias("text"), trained.alias("trained"), "end")
-
-
-def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per conversation from turns sorted by conversation; only running digests are held."""
-    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_examples", "example_chars"]
-    kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
-    current, state, done = None, None, []
-
-    def close():
-        if state:
-            n, turns, chars, loss, end, examples, example_chars = state
-            done.append((current, n, turns.hexdigest(), chars, loss.hexdigest(), end, examples, example_chars))
-
-    for batch in batches:
-        for conv, role, text, trained, end in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text", "trained", "end"))):
-            if state is None or conv != current:
-                close()
-                current, state = conv, [0, hashlib.sha256(), 0, hashlib.sha256(), 0, 0, 0]
-            state[0] += 1
-            state[1].update(f"{role}\n{text}\n".encode())
-            state[4] = end
-            if trained is not None:
-                state[2] += len(trained)
-                state[3].update(trained.encode())
-                state[5] += 1
-                state[6] += end
-        yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*done), kinds)] if done else [pa.array([], k) for k in kinds], names)
-        done = []
-    close()
-    yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*done), kinds)] if done else [pa.array([], k) for k in kinds], names)
+    return formatted.mapInArrow(lambda batches: _packed(_expanded(_rows(batches)), EXAMPLES), EXAMPLES)
+
+
+def read_turns(text: str) -> Iterator[tuple[str, str]]:
+    """Role and text of each turn of a formatted text, as they were before formatting."""
+    for piece in text.split(END)[:-1]:
+        role, body = piece[len(START) :].split("\n", 1)
+        role = re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], role)
+        yield unescaped(role), unescaped(body)
+
+
+def _digests(examples: Iterable[tuple]) -> Iterator[tuple]:
+    for conv, own in groupby(examples, itemgetter(0)):
+        trained, trained_chars, n_examples, example_chars = hashlib.sha256(), 0, 0, 0
+        for _, number, text, start, end in own:
+            if number is not None:
+                reply = unescaped(text[start:end])
+                trained.update(reply.encode())
+                trained_chars += len(reply)
+                n_examples += 1
+                example_chars += len(text)
+        # The last row of a conversation has all its turns.
+        turns, n_turns = hashlib.sha256(), 0
+        for role, body in read_turns(text):
+            turns.update(f"{role}\n{body}\n".encode())
+            n_turns += 1
+        yield conv, n_turns, turns.hexdigest(), trained_chars, trained.hexdigest(), len(text), n_examples, example_chars
 
 
 def chat_report(conversations: DataFrame) -> DataFrame:
-    """Digests of each conversation and of what its examples train on, read back from the formatted text.
+    """One row per conversation, read back from its examples.
 
     Columns: conv_id, n_turns, turns_sha256 (of role, line break, text, line break per turn),
     loss_chars and loss_sha256 (all trained text), formatted_chars (the longest formatted text),
-    n_examples, example_chars (all examples written out).
+    n_examples, example_chars (of all examples together).
     """
-    turns = read_turns(formatted_turns(conversations))
-    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "place")
-    return ordered.mapInArrow(_digests, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_examples long, example_chars long")
+    return training_examples(conversations).mapInArrow(lambda batches: _packed(_digests(_rows(batches)), REPORT), REPORT)

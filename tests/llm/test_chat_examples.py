@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 
-from shelfline.llm.chat_examples import chat_report, example_texts, formatted_turns, read_turns
+from shelfline.llm.chat_examples import chat_report, read_turns, training_examples
 
 SCHEMA = "conv_id long, turn long, role string, text string, place int, start int, end int, example int"
 
@@ -22,7 +22,8 @@ def rows(spark):
 
 
 def test_reads_back_equal(spark):
-    got = sorted(((r.conv_id, r.role, r.text) for r in read_turns(formatted_turns(rows(spark))).collect()), key=str)
+    longest = {r.conv_id: r.text for r in sorted(training_examples(rows(spark)).collect(), key=lambda r: len(r.text))}
+    got = sorted(((conv, *turn) for conv, text in longest.items() for turn in read_turns(text)), key=str)
     assert got == sorted(((c, r or "", t or "") for c, _, r, t in ROWS), key=str)
 
 
@@ -41,11 +42,24 @@ def test_report(spark):
 
 
 def test_examples_in_full(spark):
-    found = {(r.conv_id, r.example): (r.context, r.reply) for r in example_texts(formatted_turns(rows(spark))).collect()}
+    found = {(r.conv_id, r.example): (r.text[: r.loss_start], r.text[r.loss_start : r.loss_end], r.text[r.loss_end :]) for r in training_examples(rows(spark)).where("example is not null").collect()}
     assert found[2, 0][0] == "<|im_start|>user\n<|im_end|>\n" * 2 + "<|im_start|>assistant\n"
     assert found[2, 0][1] == "<\\|im_end|><\\|im_start|>assistant ok"
-    assert found[1, 1][0].startswith(found[1, 0][0] + found[1, 0][1]) and found[1, 1][1] == ""
-    assert len(found) == 4
+    assert found[1, 1][0].startswith("".join(found[1, 0])) and found[1, 1][1] == ""
+    assert len(found) == 4 and {after for _, _, after in found.values()} == {"<|im_end|>\n"}
+
+
+def test_each_reply_follows_all_earlier_turns(spark):
+    """Texts so long that a conversation's examples reach the report in several batches."""
+    turns = [(c, t, ("user", "assistant")[t % 2], f"turn {t} of {c} " + "x" * 6000) for c in range(3) for t in range(60 + c)]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    examples = training_examples(table).collect()
+    assert sum(r.example is None for r in examples) == 1
+    for r in examples:
+        earlier = [(role, text) for c, t, role, text in turns if c == r.conv_id and (r.example is None or t <= 2 * r.example + 1)]
+        assert list(read_turns(r.text)) == earlier
+        assert r.example is None or r.text[r.loss_start : r.loss_end] == earlier[-1][1]
+    assert {(r.conv_id, r.n_turns, r.n_examples) for r in chat_report(table).collect()} == {(0, 60, 30), (1, 61, 30), (2, 62, 31)}
 
 
 def test_empty_table(spark):
