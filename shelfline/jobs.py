@@ -78,7 +78,7 @@ def _as_written(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
     return stored.select(*[F.col(c).cast(df.schema[c].dataType) for c in df.columns])
 
 
-def _served_path(spark: SparkSession, root: str, name: str, df: DataFrame, layout: dict) -> str:
+def _served_path(spark: SparkSession, root: str, name: str, df: DataFrame, layout: dict | None = None) -> str:
     """The folder of the mart made from the current files of the feed; built and stored if there is none."""
     key = tables.content_key(spark, root, "sales_feed")
     find = lambda: catalog.current_path(spark, work_root(spark, "marts"), f"{name}@{key}")
@@ -99,6 +99,18 @@ def served_impact(spark: SparkSession, root: str) -> DataFrame:
     return _as_written(spark, _served_path(spark, root, "promotion_impact", df, IMPACT_LAYOUT), df)
 
 
+def served_products(spark: SparkSession, root: str) -> DataFrame:
+    """The stored product dimension of the current feed."""
+    df = models.product_dimension(staged_sales(spark, root))
+    return _as_written(spark, _served_path(spark, root, "product_dimension", df), df)
+
+
+def served_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """The stored calendar dimension of the current feed."""
+    df = models.calendar_dimension(staged_sales(spark, root))
+    return _as_written(spark, _served_path(spark, root, "calendar_dimension", df), df)
+
+
 # Models ---------------------------------------------------------------------------------------
 
 
@@ -131,11 +143,11 @@ def promotion_impact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return _store_and_read(spark, "product_dimension", models.product_dimension(staged_sales(spark, root)))
+    return _store_and_read(spark, "product_dimension", models.product_dimension(staged_sales(spark, root)), key=tables.content_key(spark, root, "sales_feed"))
 
 
 def calendar_dimension(spark: SparkSession, root: str) -> DataFrame:
-    stored = _store_and_read(spark, "calendar_dimension", models.calendar_dimension(staged_sales(spark, root)))
+    stored = _store_and_read(spark, "calendar_dimension", models.calendar_dimension(staged_sales(spark, root)), key=tables.content_key(spark, root, "sales_feed"))
     return stored.orderBy("sale_date")
 
 
@@ -282,34 +294,28 @@ def weekend_uplift_by_channel(spark: SparkSession, root: str) -> DataFrame:
 # Data quality ----------------------------------------------------------------------------------
 
 
-def _models_by_name(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return _models_over(spark, root, staged_sales(spark, root))
-
-
-def _models_over(spark: SparkSession, root: str, staged: DataFrame) -> dict[str, DataFrame]:
-    """Lazy frames of every model a check may name, built on the given staged rows."""
-    daily = models.daily_channel_sales(staged)
-    eff = models.promotion_effectiveness(staged)
-    return {
-        "sales_enrichment": enriched_sales(spark, root),
-        "sales_staging": staged,
-        "daily_channel_sales": daily,
-        "promotion_effectiveness": eff,
-        "sales_summary": models.sales_summary(daily),
-        "promotion_impact": models.promotion_impact(eff),
-        "product_dimension": models.product_dimension(staged),
-        "calendar_dimension": models.calendar_dimension(staged),
-    }
+#: Every model a check may name, as it is served: views over the feed, and the stored marts.
+CHECKED_MODELS = {
+    "sales_enrichment": enriched_sales,
+    "sales_staging": staged_sales,
+    "daily_channel_sales": _daily,
+    "promotion_effectiveness": _effectiveness,
+    "sales_summary": served_summary,
+    "promotion_impact": served_impact,
+    "product_dimension": served_products,
+    "calendar_dimension": served_calendar,
+}
 
 
 def quality_suite(spark: SparkSession, root: str) -> DataFrame:
     """Evaluate every declared check over the models it names.
 
-    Each model is planned from the feed with only the columns its checks read, so the MD5 key is
-    computed only for the key checks; caching the full staged rows instead measured slower.
+    Marts are checked as stored for the current feed (and stored first if they are not), so the
+    suite reads the feed once, for the checks of the staged rows.
     """
     checks = quality_ops.checks_from_specs(tables.check_specs(spark, root))
-    return quality_ops.evaluate_checks(spark, _models_by_name(spark, root), checks)
+    models_named = {c.model: CHECKED_MODELS[c.model](spark, root) for c in checks}
+    return quality_ops.evaluate_checks(spark, models_named, checks)
 
 
 def sale_id_uniqueness(spark: SparkSession, root: str) -> DataFrame:

@@ -86,7 +86,10 @@ def current_paths(spark: SparkSession, root: str, names: list[str] | None = None
     """
     try:
         log = spark.read.parquet(_log_path(root))
-    except AnalysisException:
+    except AnalysisException as error:
+        # Nothing has been published yet.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return {}
     if names is not None:
         log = log.where(F.col("table_name").isin(list(names)))

@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from shelfline.operators.quality import Check, evaluate_checks
 from shelfline.operators.ranking import prefix_share_until, top_n_per_group
 from shelfline.operators.series import consecutive_day_runs
 from pyspark.sql import functions as F
@@ -79,3 +80,27 @@ def test_consecutive_day_runs(spark):
         ("a", "N", d(2024, 2, 27), d(2024, 3, 1), 4),
         ("a", "N", d(2024, 3, 3), d(2024, 3, 5), 3),
     ]
+
+
+@pytest.mark.parametrize("unique", [(), ("a",), ("b", "a", "c")])
+def test_checks_match_brute_force(spark, unique):
+    rng = random.Random(5)
+    values = [None, *range(40)]
+    rows = [tuple(rng.choice(values) for _ in "abc") for _ in range(60)]
+    wanted = [(column, "unique") for column in unique] + [(column, "not_null") for column in "abc"]
+    checks = [Check(i, "m", column, kind) for i, (column, kind) in enumerate(wanted)]
+    for held in (rows, []):
+        model = spark.createDataFrame(held, "a int, b int, c int")
+        got = {(r.column_name, r.check_type): (r.failures, r.status) for r in evaluate_checks(spark, {"m": model}, checks).collect()}
+        assert len(got) == len(checks)
+        for column, kind in wanted:
+            own = [row["abc".index(column)] for row in held]
+            failures = own.count(None) if kind == "not_null" else sum(own.count(v) > 1 for v in set(own) - {None})
+            assert got[column, kind] == (failures, "fail" if failures else "pass")
+
+
+def test_checks_read_a_model_once(spark, tmp_path):
+    spark.range(10).selectExpr("id a", "id b").write.parquet(str(tmp_path / "m"))
+    checks = [Check(1, "m", "a", "unique"), Check(2, "m", "b", "unique"), Check(3, "m", "b", "not_null")]
+    report = evaluate_checks(spark, {"m": spark.read.parquet(str(tmp_path / "m"))}, checks)
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
