@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -62,7 +62,7 @@ def _stretches(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 
 def word_chunks(texts: pa.Array, fold_case: bool = False, gaps: np.ndarray = SPACES) -> Iterator[WordChunk]:
-    """Hashes of the words (runs of bytes that are not `gaps`: space and \\t\\n\\v\\f\\r), about 1 MB at a time.
+    """Hashes of the words (runs of bytes that are not `gaps`: space and \\t\\n\\v\\f\\r), about CHUNK_BYTES at a time.
 
     A null text has no words. A text longer than a chunk makes a chunk of its own.
     """
