@@ -101,22 +101,31 @@ def _records(batches: Iterable[pa.RecordBatch], segment: int, written_at: str) -
 def write_archive(pages: DataFrame, path: str, segment: int = SEGMENT_BYTES) -> None:
     """Write `pages` (page_id, url, html) as gzipped WARC files below `path`.
 
-    Of equal payloads the page with the largest page_id is stored, the others refer to it. A null
-    html is an empty payload. Page ids name the records and should be unique and not null; repeated
-    rows are written once and rows without an id left out, as nothing could refer to them.
+    Every row becomes a record. Of equal payloads that of the largest page_id is stored, and the others
+    refer to it; so do repeated rows of that page, and pages without an id refer to one of their own
+    where no other page has the payload. A null html is an empty payload. A record is named by page id,
+    digest and a number that tells repeated rows apart.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "utf-8")
     # A digest that cannot be null needs no null filter before the joins, which would compute it again.
     digest = F.coalesce(base32_sha1(payload), F.lit(""))
-    own = pages.where("page_id is not null").select("page_id", "url", "html", digest.alias("digest"), F.octet_length(payload).alias("size"))
-    pages_by_digest = own.select("page_id", "digest").distinct()
+    named = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
+    own = pages.select("page_id", "url", "html").select(named("page_id").alias("page"), "page_id", "url", "html", digest.alias("digest"), F.octet_length(payload).alias("size"))
+    pages_by_digest = own.select("page", "page_id", "digest").distinct()
     stays = pages_by_digest.groupBy("digest").agg(F.max("page_id").alias("stays"))
-    origins = pages_by_digest.join(stays, "digest").select("page_id", "digest", F.when(F.col("stays") != F.col("page_id"), F.col("stays")).alias("origin"))
-    place = F.row_number().over(Window.partitionBy("page_id", "digest").orderBy("page_id"))
-    joined = own.join(origins, ["page_id", "digest"]).withColumn("place", place).where("place = 1")
-    stored_payload = F.when(F.col("origin").isNull(), payload)
+    origins = pages_by_digest.join(stays, "digest").select("page", "digest", named("stays").alias("stays"))
+    place = F.row_number().over(Window.partitionBy("page", "digest").orderBy("page"))
+    joined = own.join(origins, ["page", "digest"]).withColumn("place", place)
+    is_stored = (F.col("stays") == F.col("page")) & (F.col("place") == 1)
     written_at = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    records = joined.select("page_id", "url", stored_payload.alias("payload"), "digest", "size", "origin")
+    records = joined.select(
+        F.concat_ws(":", "page", "digest", "place").alias("name"),
+        "url",
+        F.when(is_stored, payload).alias("payload"),
+        "digest",
+        "size",
+        F.when(~is_stored, F.concat_ws(":", "stays", "digest", F.lit(1))).alias("origin"),
+    )
     texts = records.mapInArrow(lambda batches: _records(batches, segment, written_at), "value binary").select(F.col("value").cast("string").alias("value"))
     texts.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(path)
 
@@ -202,9 +211,9 @@ def page_report(spark: SparkSession, path: str) -> DataFrame:
     """page_id, payload_bytes, payload_digest, record_type and refers_to of each archived page.
 
     A stored payload's length and digest are computed from what was read; a revisit's are the ones
-    its record states.
+    its record states. A record that names no page has a null page_id.
     """
-    page = lambda c: F.regexp_extract(c, f"{PAGE_URI}(-?[0-9]+)", 1).cast("long")
+    page = lambda c: F.regexp_extract(c, f"{PAGE_URI}(-?[0-9]+)", 1).try_cast("long")
     stored_payload = F.col("payload").isNotNull()
     return read_archive(spark, path).select(
         page("record_id").alias("page_id"),
