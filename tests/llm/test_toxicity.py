@@ -39,6 +39,19 @@ def test_held_out_accuracy_and_neutral_mentions(spark):
     assert not any(r.predicted for r in got if r.doc_id is None or r.doc_id >= 9000)
 
 
+def test_swapped_twins_make_scores_indifferent_to_the_group(spark, monkeypatch):
+    """Without the penalty, naming the often-insulted group raises a neutral text's score by itself."""
+    rows, labels = made_rows()
+    pairs = [(9000 + 2 * i + k, f"word{i} {group} word{i + 1} word{i + 2}", None, None, None) for i in range(30) for k, group in enumerate(("muslims", "jews"))]
+    docs, known = spark.createDataFrame([*rows, *pairs], DOCS), spark.createDataFrame([*labels], LABELS)
+    gaps = {}
+    for penalty in (toxicity.TWIN_PENALTY, 0.0):
+        monkeypatch.setattr(toxicity, "TWIN_PENALTY", penalty)
+        scores = {r.doc_id: r.score for r in toxicity_report(docs, known).where("doc_id >= 9000").collect()}
+        gaps[penalty] = sum(abs(scores[9000 + 2 * i] - scores[9001 + 2 * i]) for i in range(30)) / 30
+    assert gaps[10.0] < gaps[0.0] / 2
+
+
 def test_no_labels_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a", 0.5, 1, "x")], DOCS)
     none = spark.createDataFrame([], LABELS)
