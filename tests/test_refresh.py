@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import tempfile
 
 import pytest
@@ -34,6 +35,15 @@ def _report(df) -> dict:
     return {r["table_name"]: (r["row_count"], r["published"]) for r in df.collect()}
 
 
+def test_compressed_files_are_loaded_by_their_header(spark):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    wide = "\n".join(f"{line},extra" for line in FEED_CSV.splitlines())
+    for name, text in (("sales", FEED_CSV), ("sales_wide", wide)):
+        with gzip.open(f"{folder}/{name}.csv.gz", "wt", encoding="utf-8") as f:
+            f.write(text)
+    assert sorted(map(str, load_feed(spark, folder).collect())) == sorted(map(str, load_feed(spark, _landing(FEED_CSV)).collect()))
+
+
 def test_clean_feed_publishes_everything(spark, checks):
     store = tempfile.mkdtemp(prefix="store-")
     report = _report(refresh.full_refresh(spark, _landing(FEED_CSV), store, checks))
