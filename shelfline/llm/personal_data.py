@@ -47,8 +47,6 @@ NEEDS = {
     "local": r"[0-9][\x20.-]\(?[0-9]",
     "digits": "[0-9]{7}",
 }
-#: Proposals that training uses, about, chosen by a hash; a fifth of them calibrate the scores.
-SAMPLE = 20_000
 #: Least share of calibration proposals at or above the needed score that lie on strict matches.
 PRECISION = 0.9
 TREES, DEPTH = 12, 3
@@ -120,20 +118,23 @@ def _scored(model: GBTClassificationModel, proposals: DataFrame) -> DataFrame:
 
 
 def _trained(proposals: DataFrame) -> tuple[GBTClassificationModel, dict[str, float]] | None:
-    """The trees, and by kind the score a proposal needs; nothing without examples of both classes."""
-    total = proposals.count()
-    draw = F.pmod(F.xxhash64("doc_id", "start", "kind"), F.lit(1 << 30))
-    sample = stored(proposals.where(draw < int((1 << 30) * min(1.0, SAMPLE / max(total, 1)))), "sample")
+    """The trees, and by kind the score a proposal needs; nothing without examples of both classes.
+
+    Four fifths of the documents teach with all their proposals, the others calibrate with all of
+    theirs. Proposals with the same features and label count as one that weighs as much as all of them.
+    """
     held_out = F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(5)) == 0
-    taught = sample.where(~held_out)
+    alike = proposals.groupBy(held_out.alias("held_out"), "kind", "features", "label").agg(F.count("*").cast("double").alias("weight"))
+    alike = stored(alike, "examples")
+    taught = alike.where("not held_out").groupBy("features", "label").agg(F.sum("weight").alias("weight"))
     if taught.agg(F.count_distinct("label")).first()[0] < 2:
         return None
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7).fit(taught)
+    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7, weightCol="weight").fit(taught)
     levels = [0.5 + 0.05 * i for i in range(10)]
-    above = lambda level: F.col("score") >= level
-    shares = [F.avg(F.when(above(level), F.col("label"))).alias(f"s{i}") for i, level in enumerate(levels)]
+    above = lambda level: F.when(F.col("score") >= level, F.col("weight"))
+    shares = [(F.sum(above(level) * F.col("label")) / F.sum(above(level))).alias(f"s{i}") for i, level in enumerate(levels)]
     needed = {}
-    for row in _scored(model, sample.where(held_out)).groupBy("kind").agg(*shares).collect():
+    for row in _scored(model, alike.where("held_out")).groupBy("kind").agg(*shares).collect():
         fits = [level for i, level in enumerate(levels) if (row[f"s{i}"] or 0) >= PRECISION]
         if fits:
             needed[row.kind] = fits[0]

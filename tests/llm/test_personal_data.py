@@ -6,7 +6,10 @@ import hashlib
 import random
 import re
 
-from shelfline.llm.personal_data import personal_data_report
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
+
+from shelfline.llm.personal_data import _trained, personal_data_report
 
 FORMATS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -84,6 +87,17 @@ def test_finds_loosely_written_numbers_and_leaves_others(spark):
     assert loose[0][slice(*map(int, got[len(docs)].spans.split(":")[1:]))].strip("( ") == re.search(r"\d.*\d", loose[0])[0]
 
 
+def test_every_proposal_teaches_or_calibrates(spark):
+    """Among many thousand proposals, kinds with a single one in a left-out document get their needed score too."""
+    left_out = "pmod(xxhash64(id, 'held out'), 5) = 0"
+    many = spark.range(60_000).withColumn("kind", F.lit("number"))
+    single = spark.range(100_000, 101_000).where(left_out).orderBy("id").limit(30).withColumn("kind", F.concat(F.lit("k"), "id"))
+    rows = many.unionByName(single).withColumn("label", F.when(F.col("kind") == "number", F.col("id") % 2).otherwise(1).cast("double"))
+    rows = rows.select(F.col("id").alias("doc_id"), F.lit(0).alias("start"), "kind", "label", F.col("label").alias("x"), F.lit(1.0).alias("y"))
+    _, needed = _trained(VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(rows))
+    assert len(needed) == 31
+
+
 def test_very_long_runs(spark):
     texts = ["0" * 2_000_000, "a" * 2_000_000 + "@", "1 " * 1_000_000, "+1" + " " * 2_000_000, "." * 2_000_000]
     got = personal_data_report(spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], SCHEMA)).collect()
