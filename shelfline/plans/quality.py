@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import canonical_spelling, is_blank, nfc_trim, trim_space
 from shelfline.operators.quality import freshness_status
+from shelfline.plans.models import FRACTIONAL_TYPES
 from shelfline.schemas import FEED_COLUMNS
 
 # The canonical spellings of the two location-like dimensions of the feed.
@@ -66,9 +67,15 @@ def source_freshness(enriched: DataFrame, as_of: date, warn_after_days: int, err
 
 
 def duplicate_feed_lines(raw: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
-    """Feed lines repeated exactly (NULL equal to NULL, text byte for byte), with their copies."""
+    """Feed lines repeated exactly (NULL equal to NULL, text byte for byte), with their copies.
+
+    Most lines occur once, so counting them before the shuffle would only hold nearly all of a task's
+    input in memory. They are dealt out first, by the columns that are compared as they are stored.
+    """
+    dealt_by = [c for c in columns if not isinstance(raw.schema[c].dataType, FRACTIONAL_TYPES)]
     return (
-        raw.groupBy(*columns)
+        (raw.select(*columns).repartition(*dealt_by) if dealt_by else raw)
+        .groupBy(*columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
@@ -221,8 +228,6 @@ def rebranded_skus(staged: DataFrame) -> DataFrame:
 
 def product_attribute_history(staged: DataFrame) -> DataFrame:
     """Validity periods of each SKU's (brand, segment, category), as of their first sale day."""
-    from pyspark.sql import Window
-
     attrs = ["brand", "segment", "category"]
     raw_tuples = (
         staged.where(F.col("brand").isNotNull() & F.col("segment").isNotNull() & F.col("category").isNotNull())

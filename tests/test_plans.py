@@ -78,3 +78,8 @@ def test_feed_reads_prune_drop_columns(spark, small_root):
     plan = _plan(dashboard.kpi_scorecards(models.sales_summary(models.daily_channel_sales(
         models.stage_sales(models.enrich_sales(tables.sales_feed(spark, small_root)))))))
     assert "brand" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_repeated_lines_are_not_counted_before_the_shuffle(spark, small_root):
+    plan = _plan(jobs.duplicate_feed_lines(spark, small_root))
+    assert "HashAggregate" in plan and "HashAggregate" not in plan.split("Exchange", 1)[1]
