@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.functions import surrogate_key
 from shelfline.functions.text import canonical_spelling, is_blank, nfc_trim, trim_space
 from shelfline.operators.quality import freshness_status
 from shelfline.plans.models import FRACTIONAL_TYPES
@@ -82,9 +83,17 @@ def duplicate_feed_lines(raw: DataFrame, columns: Sequence[str] = FEED_COLUMNS)
 
 
 def pack_type_key_conflicts(staged: DataFrame) -> DataFrame:
-    """Sale ids whose rows carry two or more pack types (NULL counting as one)."""
-    pack = F.col("pack_type")
-    grouped = staged.groupBy("sale_id").agg(
+    """Sale ids whose rows carry two or more pack types (NULL counting as one).
+
+    Few ids do, so the others are set aside before anything is collected for an id. The id itself, which
+    does not compress, is left out of the shuffle: a short hash deals out the rows, and the id is made
+    again from the columns that it stands for.
+    """
+    pack, parts = F.col("pack_type"), ("sale_date", "sku", "sales_channel", "region")
+    kind, of_id = F.xxhash64(pack, pack.isNull()), Window.partitionBy("dealt_by")
+    dealt = staged.select(F.xxhash64("sale_id").alias("dealt_by"), *parts, "pack_type").repartition("dealt_by")
+    mixed = dealt.withColumns({"low": F.min(kind).over(of_id), "high": F.max(kind).over(of_id)}).where("low <> high")
+    grouped = mixed.groupBy("dealt_by", surrogate_key(*map(F.col, parts)).alias("sale_id")).agg(
         F.any_value("sale_date").alias("sale_date"),
         F.any_value("sku").alias("sku"),
         F.any_value("sales_channel").alias("sales_channel"),
@@ -94,7 +103,7 @@ def pack_type_key_conflicts(staged: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
     )
     kinds = F.size("pack_types") + F.col("has_null_pack").cast("int")
-    return grouped.where(kinds >= 2)
+    return grouped.where(kinds >= 2).drop("dealt_by")
 
 
 def raw_column_profile(raw: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:

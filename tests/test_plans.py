@@ -83,3 +83,8 @@ def test_feed_reads_prune_drop_columns(spark, small_root):
 def test_repeated_lines_are_not_counted_before_the_shuffle(spark, small_root):
     plan = _plan(jobs.duplicate_feed_lines(spark, small_root))
     assert "HashAggregate" in plan and "HashAggregate" not in plan.split("Exchange", 1)[1]
+
+
+def test_key_conflicts_shuffle_no_sale_ids(spark, small_root):
+    plan = _plan(jobs.pack_type_key_conflicts(spark, small_root))
+    assert plan.count("Exchange") == 1 and "hashpartitioning(dealt_by" in plan
