@@ -134,3 +134,10 @@ def test_scorecard_of_all_equals_the_headline_figures(spark, odd_root):
     total = cards.where("all_months and all_channels and all_regions").drop("all_months", "all_channels", "all_regions", "month_start", "sales_channel", "region")
     assert_same_rows([tuple(r) for r in total.collect()], [tuple(r) for r in jobs.kpi_scorecards(spark, odd_root).collect()])
     assert cards.where("not all_channels and sales_channel is null").count() > 0
+
+
+def test_active_days_of_a_month_are_counted_once(spark):
+    feed = [(f"2024-12-{day}", "FOO-1", "b", "s", "c", "Retail", "North", "box", 5.0, 0, 1, 1, 1, 2) for day in ("01", "01", "02", "31")]
+    months = history.product_months(models.stage_sales(models.enrich_sales(spark.createDataFrame(feed, FEED_SCHEMA))))
+    assert months._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [r.active_days for r in months.collect()] == [3]
