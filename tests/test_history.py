@@ -136,6 +136,15 @@ def test_scorecard_of_all_equals_the_headline_figures(spark, odd_root):
     assert cards.where("not all_channels and sales_channel is null").count() > 0
 
 
+def test_feed_is_stored_without_a_shuffle(spark, staged, tmp_path):
+    """Rows stay in the files they came in, and ids are made when they are read."""
+    store = str(tmp_path / "store")
+    history.start_history(spark, store, staged.unionByName(staged).repartition(1))
+    base = spark.read.parquet(catalog.current_path(spark, store, "base"))
+    assert len(base.inputFiles()) == 1 and "sale_id" not in base.columns
+    assert_same_rows(history.merged_history(spark, store).select(*staged.columns).collect(), staged.unionByName(staged).collect())
+
+
 def test_active_days_of_a_month_are_counted_once(spark):
     feed = [(f"2024-12-{day}", "FOO-1", "b", "s", "c", "Retail", "North", "box", 5.0, 0, 1, 1, 1, 2) for day in ("01", "01", "02", "31")]
     months = history.product_months(models.stage_sales(models.enrich_sales(spark.createDataFrame(feed, FEED_SCHEMA))))
