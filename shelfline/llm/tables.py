@@ -5,18 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.sources.workspace import run_id, work_root
+from shelfline.sources import workspace
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write the rows to the shared work folder and read them back.
-
-    Everything above the result starts from files that all executors reach, so a lost executor
-    costs no recomputation of the steps below.
-    """
-    path = f"{work_root(df.sparkSession, 'corpus')}/{name}-{run_id()}"
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """The rows, written to the shared work folder and read back from there."""
+    return workspace.stored(df, "corpus", name)
 
 
 def text_or_empty(name: str = "text") -> Column:

@@ -143,3 +143,16 @@ def test_clusters_assign_each_sku_to_its_nearest_centre(staged):
     ids = np.array(sorted(set(labels)))
     nearest = ids[np.argmin(((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)]
     assert (nearest == labels).all()
+
+
+@pytest.mark.parametrize("fit", [learning.stockout_risk_model])
+def test_models_go_through_the_staged_rows_once(spark, small_root, fit):
+    staged, seen = jobs.staged_sales(spark, small_root), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    assert fit(staged.mapInArrow(counted, staged.schema)).count() > 0
+    assert seen.value == staged.count()
