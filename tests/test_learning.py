@@ -145,7 +145,7 @@ def test_clusters_assign_each_sku_to_its_nearest_centre(staged):
     assert (nearest == labels).all()
 
 
-@pytest.mark.parametrize("fit", [learning.stockout_risk_model])
+@pytest.mark.parametrize("fit", [learning.stockout_risk_model, learning.sku_demand_clusters])
 def test_models_go_through_the_staged_rows_once(spark, small_root, fit):
     staged, seen = jobs.staged_sales(spark, small_root), spark.sparkContext.accumulator(0)
 
