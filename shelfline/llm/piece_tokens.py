@@ -24,8 +24,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 SPACE = "▁"
 _CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-#: Segmented words a worker keeps: as many recent ones, and as many from before them.
-_REMEMBERED = 500_000
+#: Segmented words a worker keeps: as many recent ones, and as many from before them. A word takes about 180 bytes.
+_REMEMBERED = 100_000
 _ROWS = 256
 
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import sys
 from itertools import product
 
 import pytest
 
-from shelfline.llm.piece_tokens import PieceCodec, Pieces, decode_ids, default_model, encode_texts, read_pieces, tokenized
+from shelfline.llm.piece_tokens import PieceCodec, Pieces, _Segmented, decode_ids, default_model, encode_texts, read_pieces, tokenized
 
 SCHEMA = "doc_id long, text string, ids string, kept int, row int"
 
@@ -29,6 +30,14 @@ def test_best_segmentation():
             assert sum(score[i] for i in codec.segment(text)) == pytest.approx(best(text))
 
 
+def test_remembered_words_take_little_memory():
+    words = _Segmented(lambda word: (1, 2))
+    for i in range(450_000):
+        words[str(i)]
+    kept = [*words.items(), *words._earlier.items()]
+    assert sum(sys.getsizeof(word) + sys.getsizeof(ids) for word, ids in kept) < 25_000_000
+
+
 def test_round_trip(spark):
     texts = [None, "", " ", "  a  b ", "▁x ▁", "é\n\t\x00\U0001f600 <s></s><0x0A>", "word " * 50_000, "x" * 100_000, "́‍梦梦"]
     docs = spark.createDataFrame([(i, t, "x", 1, 2) for i, t in enumerate(texts)], SCHEMA)
