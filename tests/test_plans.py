@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfline import jobs
+from shelfline.functions import parse_calendar_date
 from shelfline.plans import dashboard, models
 from shelfline.sources import tables
 
@@ -88,3 +90,11 @@ def test_repeated_lines_are_not_counted_before_the_shuffle(spark, small_root):
 def test_key_conflicts_shuffle_no_sale_ids(spark, small_root):
     plan = _plan(jobs.pack_type_key_conflicts(spark, small_root))
     assert plan.count("Exchange") == 1 and "hashpartitioning(dealt_by" in plan
+
+
+def test_dates_are_cast_and_not_parsed_by_a_pattern(spark, small_root):
+    """Every model reads the dates of the whole feed, and parsing them by a pattern takes most of its time."""
+    assert "yyyy-MM-dd" not in _plan(jobs.staged_sales(spark, small_root))
+    texts = ["2024-02-29", "2023-02-29", "2023-1-05", "2023-01-5 ", " 2023-01-05", "2023-01-05\n", "2023-01-05 10:00", "2023-01", None]
+    read = spark.createDataFrame([(t,) for t in texts], "text string").select("text", parse_calendar_date(F.col("text")).alias("day"))
+    assert [r.text for r in read.collect() if r.day is not None] == ["2024-02-29"]
