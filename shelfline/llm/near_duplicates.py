@@ -1,7 +1,7 @@
 """Near duplicates by improved consistent weighted sampling over TF-IDF weighted shingles.
 
 A document is the set of its five-word sequences, each weighted by how often it occurs (damped)
-and by how few documents have it. Every sample of a document is one shingle, drawn so that two
+times its inverse document frequency, in which a family of near copies counts as one document. Every sample of a document is one shingle, drawn so that two
 documents draw the same one with a probability equal to their weighted Jaccard similarity.
 Samples are banded; documents that share a band are compared on all their shingles.
 
@@ -13,7 +13,6 @@ one in the same shingles.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,16 +27,24 @@ from shelfline.llm.word_hashes import WordChunk, mix, sequence_hashes, word_chun
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 12, 4
-#: Shingles in more than this share of all documents weigh less, down to 1 - COMMON_DISCOUNT.
-#: The discount is small because a large group of near copies makes its own shingles common.
-COMMON_SHARE = 0.01
-COMMON_DISCOUNT = 0.1
+#: Document frequencies are counted in this many cells, to which shingles are hashed. Each cell then holds the
+#: same share of rare shingles on top of a common one, so the table stays small however large the corpus is.
+CELLS = 1 << 18
+#: Bands by which near copies are recognised for the frequencies, and the share of all documents from which a
+#: band marks a family. The frequency of a smaller family's shingles hardly changes any weight.
+FAMILY_BANDS, FAMILY_ROWS = 6, 3
+FAMILY_SHARE = 0.0001
 PIVOT_ROUNDS = 1
 
+#: Different draws of a sample. The values of all weights must fit a processor's cache.
+_DRAWS = 1 << 13
 _POOL = np.random.default_rng(77)
-_RATES, _SCALES, _SHIFTS = _POOL.gamma(2, 1, 1 << 16), _POOL.gamma(2, 1, 1 << 16), _POOL.random(1 << 16)
+_RATES, _SCALES, _SHIFTS = _POOL.gamma(2, 1, _DRAWS), _POOL.gamma(2, 1, _DRAWS), _POOL.random(_DRAWS)
 _SEEDS = _POOL.integers(1, 1 << 63, BANDS * BAND_ROWS, dtype=np.uint64) | np.uint64(1)
-_WEIGHT_STEP = 0.02
+_WEIGHT_STEP = 0.1
+_WEIGHT_LEVELS = 128
+#: One document in whole numbers, so that sums do not depend on their order.
+_DOCUMENT = 1 << 30
 
 
 def _shingles(chunk: WordChunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,52 +88,65 @@ def _narrow(chunks: Iterator[WordChunk]) -> Iterator[WordChunk]:
             yield WordChunk(c.first_row + first, c.hashes[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
-def _frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that may be common, with their documents in this task: lossy counting.
+def _family_bands(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Bands of least shingle hashes of each text that has words: near copies have most of them in common."""
+    first = np.flatnonzero(np.diff(rows, prepend=-1))
+    bands = np.zeros((len(first), FAMILY_BANDS), np.uint64)
+    if len(first):
+        for k, seed in enumerate(_SEEDS[: FAMILY_BANDS * FAMILY_ROWS]):
+            least = np.minimum.reduceat((hashes ^ (seed >> np.uint64(16))) * seed >> np.uint64(16), first)
+            bands[:, k // FAMILY_ROWS] = mix(bands[:, k // FAMILY_ROWS] + least + np.uint64(k))
+    return bands.view(np.int64)
 
-    A count is short by at most half of COMMON_SHARE of the task's documents, so no shingle above
-    COMMON_SHARE of all documents is missed, whatever the number of tasks.
-    """
-    keys, counts, allowance, waiting, documents = np.array([], np.uint64), np.array([], np.float64), 0.0, [], 0
-
-    def settle():
-        nonlocal keys, counts, allowance, waiting, documents
-        new, number = np.unique(np.concatenate([np.array([], np.uint64), *waiting]), return_counts=True)
-        merged, place = np.unique(np.concatenate([keys, new]), return_inverse=True)
-        added = np.concatenate([counts, number + allowance * ~np.isin(new, keys)])
-        allowance += documents * COMMON_SHARE / 2
-        total = np.bincount(place, added, len(merged))
-        keys, counts = merged[total > allowance], total[total > allowance]
-        waiting, documents = [], 0
 
+def _all_family_bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in _narrow(word_chunks(batch.column(0), fold_case=True)):
-            waiting.append(_shingles(chunk)[1])
-            documents += len(chunk.offsets) - 1
-            if sum(map(len, waiting)) > 2_000_000:
-                settle()
-    settle()
-    yield pa.record_batch([pa.array((keys >> np.uint64(16)).astype(np.int64)), pa.array(counts)], ["shingle", "documents"])
+            yield pa.record_batch([pa.array(_family_bands(*_shingles(chunk)[:2]).ravel())], ["band"])
+
 
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint32(CELLS - 1)).astype(np.int64)
 
-def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit hashes of the shingles in over COMMON_SHARE of the documents, ascending, and their IDF weights.
 
-    There are at most (shingles per document) / COMMON_SHARE of them, however large the corpus.
+def _frequencies(batches: Iterable[pa.RecordBatch], bands: np.ndarray, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Documents by the cells of their shingles, and all documents in a last cell; one of a family of n counts 1/n."""
+    counts = np.zeros(CELLS + 1, np.int64)
+    for batch in batches:
+        for chunk in _narrow(word_chunks(batch.column(0), fold_case=True)):
+            rows, hashes, _ = _shingles(chunk)
+            own = _family_bands(rows, hashes)
+            size = np.ones(len(own), np.int64)
+            if len(bands):
+                at = np.minimum(np.searchsorted(bands, own), len(bands) - 1)
+                size = np.where(bands[at] == own, sizes[at], 1).max(axis=1)
+            part = _DOCUMENT // size
+            counts[CELLS] += part.sum()
+            np.add.at(counts, _cells((hashes >> np.uint64(16)).astype(np.uint32)), np.repeat(part, np.unique(rows, return_counts=True)[1]))
+    cells = np.flatnonzero(counts)
+    yield pa.record_batch([pa.array(cells.astype(np.int32)), pa.array(counts[cells])], ["cell", "documents"])
+
+
+def inverse_frequencies(docs: DataFrame) -> np.ndarray:
+    """The inverse document frequency of the shingles in each cell, ln((1 + documents) / (1 + those with it)) + 1.
+
+    Near copies are one document here. Otherwise a large family would make its own shingles common, and
+    its members would differ by the few that are not.
     """
-    total = docs.count()
-    counted = docs.select("text").mapInArrow(_frequent, "shingle long, documents double").groupBy("shingle").agg(F.sum("documents").alias("n"))
-    rows = counted.where(F.col("n") > COMMON_SHARE * max(total, 1)).orderBy("shingle").collect()
-    share = np.array([min(1.0, r.n / total) for r in rows])
-    return np.array([r.shingle for r in rows], np.uint32), 1 - COMMON_DISCOUNT * np.log(share / COMMON_SHARE) / -math.log(COMMON_SHARE)
+    texts = docs.select("text")
+    found = texts.mapInArrow(_all_family_bands, "band long").groupBy("band").agg(F.count("*").alias("n"))
+    families = found.where(F.col("n") >= max(2, FAMILY_SHARE * docs.count())).orderBy("band").toArrow()
+    bands, sizes = (families.column(i).to_numpy() for i in (0, 1))
+    counted = texts.mapInArrow(lambda batches: _frequencies(batches, bands, sizes), "cell int, documents long")
+    total = counted.groupBy("cell").agg(F.sum("documents").alias("documents")).toArrow()
+    documents = np.zeros(CELLS + 1)
+    documents[total.column(0).to_numpy()] = total.column(1).to_numpy() / _DOCUMENT
+    documents = np.maximum(documents, 1)
+    return (np.log((1 + documents[CELLS]) / (1 + np.minimum(documents[:CELLS], documents[CELLS]))) + 1).astype(np.float32)
 
 
-def _weights(shingles: np.ndarray, counts: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    weights = 1 + np.log(counts)
-    if len(common[0]):
-        at = np.minimum(np.searchsorted(common[0], shingles), len(common[0]) - 1)
-        weights = np.where(common[0][at] == shingles, weights * common[1][at], weights)
-    return weights
+def _weights(shingles: np.ndarray, counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    return (1 + np.log(counts)) * rarity[_cells(shingles)]
 
 
 def _sample_order(level: int) -> np.ndarray:
@@ -137,25 +157,25 @@ def _sample_order(level: int) -> np.ndarray:
     return values.astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32)
 
 
-def _profiles(batches: Iterable[pa.RecordBatch], common: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _profiles(batches: Iterable[pa.RecordBatch], rarity: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The node and the bands of samples of each document."""
-    tables: dict[int, np.ndarray] = {}
+    orders, known = np.zeros((_WEIGHT_LEVELS, _DRAWS), np.uint64), np.zeros(_WEIGHT_LEVELS, bool)
     for batch in batches:
         for chunk in _narrow(word_chunks(batch.column(1), fold_case=True)):
             rows, hashes, counts = _shingles(chunk)
             size = len(chunk.offsets) - 1
             short = (hashes >> np.uint64(16)).astype(np.uint32)
-            levels = np.rint(np.log(_weights(short, counts, common)) / _WEIGHT_STEP).astype(int)
-            own, level = np.unique(levels, return_inverse=True)
-            orders = np.concatenate([tables.setdefault(x, _sample_order(x)) for x in own.tolist()]) if len(own) else np.array([], np.uint64)
-            shift = level << 16
+            levels = np.minimum(np.rint(np.log(_weights(short, counts, rarity)) / _WEIGHT_STEP).astype(np.int64), _WEIGHT_LEVELS - 1)
+            for level in np.unique(levels[~known[levels]]).tolist():
+                orders[level], known[level] = _sample_order(level), True
+            shift = levels * _DRAWS
             first = np.flatnonzero(np.diff(rows, prepend=-1))
             present = rows[first]
             bands = np.zeros((size, BANDS), np.uint64)
             if len(first):
                 for k, seed in enumerate(_SEEDS):
                     drawn = ((hashes ^ (seed >> np.uint64(16))) * seed) >> np.uint64(32)
-                    sample = np.minimum.reduceat(orders[shift + (drawn & np.uint64(0xFFFF)).astype(np.int64)] | drawn, first)
+                    sample = np.minimum.reduceat(orders.ravel()[shift + (drawn & np.uint64(_DRAWS - 1)).astype(np.int64)] | drawn, first)
                     bands[present, k // BAND_ROWS] = mix(bands[present, k // BAND_ROWS] + sample + np.uint64(k))
             offsets = pa.array(np.arange(size + 1, dtype=np.int32) * BANDS)
             lists = pa.ListArray.from_arrays(offsets, pa.array(bands.ravel().view(np.int64)))
@@ -170,26 +190,26 @@ def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(first, 1000)
 
 
-def _similarity(batches: Iterable[pa.RecordBatch], common: tuple[np.ndarray, np.ndarray], least: float) -> Iterator[pa.RecordBatch]:
+def _similarity(batches: Iterable[pa.RecordBatch], rarity: np.ndarray, least: float) -> Iterator[pa.RecordBatch]:
     """Pairs whose weighted Jaccard similarity is at least `least`."""
     for batch in _parts(batches):
         found = []
         for left, right in zip(batch.column(2), batch.column(3)):
             (a, n), (b, m) = (np.unique(np.frombuffer(x.as_buffer(), np.uint32), return_counts=True) for x in (left, right))
-            v, w = _weights(a, n, common), _weights(b, m, common)
+            v, w = _weights(a, n, rarity), _weights(b, m, rarity)
             _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
             shared = np.minimum(v[i], w[j]).sum()
             found.append(shared >= least * (v.sum() + w.sum() - shared) - 1e-9)
         yield batch.select([0, 1]).filter(pa.array(found, pa.bool_()))
 
 
-def _differences(batches: Iterable[pa.RecordBatch], common: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _differences(batches: Iterable[pa.RecordBatch], rarity: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A row for each shingle whose weight in a node differs from that in the node it was compared with."""
     for batch in _parts(batches):
         found = []
         for own, other in zip(batch.column(3), batch.column(4)):
             (a, n), (p, m) = (np.unique(np.frombuffer(x.as_buffer(), np.uint32), return_counts=True) for x in (own, other))
-            v, w = _weights(a, n, common), _weights(p, m, common)
+            v, w = _weights(a, n, rarity), _weights(p, m, rarity)
             names, place = np.unique(np.concatenate([a, p]), return_inverse=True)
             amount = np.abs(np.bincount(place, np.concatenate([v, -w]), len(names)))
             differs = amount > 1e-9
@@ -200,7 +220,7 @@ def _differences(batches: Iterable[pa.RecordBatch], common: tuple[np.ndarray, np
         yield pa.record_batch([*[batch.column(i).take(row) for i in range(3)], *map(pa.array, parts)], ["pivot", "node", "class", "shingle", "amount", "apart", "size", "pivot_size"])
 
 
-def _pairs_by_shared_differences(compared: DataFrame, common: tuple[np.ndarray, np.ndarray], least: float) -> DataFrame:
+def _pairs_by_shared_differences(compared: DataFrame, rarity: np.ndarray, least: float) -> DataFrame:
     """All pairs of different classes that can reach the similarity, among nodes compared with the same pivot.
 
     Two sets are alike when the weights in which they differ are a small share of their joint weight.
@@ -210,10 +230,10 @@ def _pairs_by_shared_differences(compared: DataFrame, common: tuple[np.ndarray,
     have their own changes share few of them, so their pairs never arise.
     """
     schema = "pivot long, node long, class long, shingle int, amount double, apart double, size double, pivot_size double"
-    rows = stored(compared.select("pivot", "node", "class", "own", "other").mapInArrow(lambda batches: _differences(batches, common), schema), "differences")
-    rarity = rows.groupBy("pivot", "shingle").agg(F.count("*").alias("n"))
+    rows = stored(compared.select("pivot", "node", "class", "own", "other").mapInArrow(lambda batches: _differences(batches, rarity), schema), "differences")
+    holders = rows.groupBy("pivot", "shingle").agg(F.count("*").alias("n"))
     before = Window.partitionBy("pivot", "node").orderBy("n", "shingle").rowsBetween(Window.unboundedPreceding, -1)
-    rare = rows.join(rarity, ["pivot", "shingle"]).withColumn("rarer", F.coalesce(F.sum("amount").over(before), F.lit(0.0)))
+    rare = rows.join(holders, ["pivot", "shingle"]).withColumn("rarer", F.coalesce(F.sum("amount").over(before), F.lit(0.0)))
     share = (1 - least) / (1 + least)
     apart, size, pivot = F.col("apart"), F.col("size"), F.col("pivot_size")
     # Whatever the other node, at least this much must be shared: more if this one is alike to the pivot, as then the other is not.
@@ -244,8 +264,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     is a class of its own with its doc_id. A class whose rows all lack a doc_id has a null class_id.
     """
     own = docs.select("doc_id", text_or_empty().alias("text")).withColumn("key", F.unhex(F.md5("text")))
-    common = common_shingles(own)
-    profiles = stored(own.mapInArrow(lambda batches: _profiles(batches, common), "doc_id long, key binary, node long, bands array<long>"), "profiles")
+    rarity = inverse_frequencies(own)
+    profiles = stored(own.mapInArrow(lambda batches: _profiles(batches, rarity), "doc_id long, key binary, node long, bands array<long>"), "profiles")
     nodes = profiles.where("node is not null").select("node", F.explode("bands").alias("band")).distinct()
     shared = nodes.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = nodes.join(shared, "band")
@@ -260,7 +280,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     def linked(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         sides = pairs.join(shingles.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b").join(shingles.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
-        return stored(sides.select("a", "b", "left", "right").mapInArrow(lambda batches: _similarity(batches, common, similarity), "a long, b long"), "links")
+        return stored(sides.select("a", "b", "left", "right").mapInArrow(lambda batches: _similarity(batches, rarity, similarity), "a long, b long"), "links")
 
     links, classes = None, members.withColumn("class", F.col("node"))
     for turn in range(PIVOT_ROUNDS + 1):
@@ -273,7 +293,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
             others = shingles.select(F.col("node").alias("pivot"), F.col("shingles").alias("other"))
             compared = undecided.join(shingles.withColumnRenamed("shingles", "own"), "node").join(others, "pivot")
             with_pivot = undecided.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
-            pairs = with_pivot.unionByName(_pairs_by_shared_differences(compared, common, similarity))
+            pairs = with_pivot.unionByName(_pairs_by_shared_differences(compared, rarity, similarity))
         new = linked(pairs)
         links = new if links is None else links.unionByName(new)
         if not new.isEmpty():

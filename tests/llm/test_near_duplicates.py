@@ -8,7 +8,7 @@ from collections import Counter
 import corpus_pipeline
 from shelfline.llm import near_duplicates as near_duplicates_module
 from shelfline.llm.components import connected_components
-from shelfline.llm.near_duplicates import near_duplicates, without_near_duplicates
+from shelfline.llm.near_duplicates import inverse_frequencies, near_duplicates, without_near_duplicates
 
 SCHEMA = "doc_id long, text string, node string, band int, class int"
 
@@ -79,6 +79,24 @@ def test_pairs_grow_with_a_family_and_not_with_its_square(spark, monkeypatch):
     assert all(pairs.distinct().count() <= 20 * members for pairs, members in zip(compared, (200, 400)))
 
 
+def test_texts_alike_only_in_common_passages_stay_apart(spark):
+    """Of 100 words, 92 are the same in both pairs: many other texts have those of the first, no other text those of the second."""
+    rng = random.Random(5)
+    words = lambda n: [f"w{rng.randint(0, 10**9)}" for _ in range(n)]
+    common, rare = words(92), words(92)
+    texts = [" ".join(shared + words(8)) for shared in (common, common, rare, rare)]
+    texts += [" ".join(common + words(500)) for _ in range(150)] + [" ".join(words(100)) for _ in range(150)]
+    assert all(len(a & b) >= 0.8 * len(a | b) for a, b in (map(shingles, texts[:2]), map(shingles, texts[2:4])))
+    got = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame([(i, t, "", 0, 0) for i, t in enumerate(texts)], SCHEMA)).collect()}
+    assert got[0] != got[1] and got[2] == got[3]
+
+
+def test_copies_change_no_frequency(spark):
+    rows = [(i, " ".join([f"w{i}-{k}" for k in range(60)] + [f"p{i % 7}-{k}" for k in range(8)])) for i in range(60)]
+    once, often = (inverse_frequencies(spark.createDataFrame(r, "doc_id long, text string")) for r in (rows, rows + [rows[3]] * 50))
+    assert len(set(once.tolist())) > 2 and abs(once - often).max() < 1e-6
+
+
 def test_recall_on_a_whole_table(spark, small_root):
     """At least nine in ten pairs that are 0.8 alike without any weights are in one class."""
     docs = spark.read.parquet(f"{small_root}/documents.parquet")
