@@ -98,3 +98,9 @@ def test_dates_are_cast_and_not_parsed_by_a_pattern(spark, small_root):
     texts = ["2024-02-29", "2023-02-29", "2023-1-05", "2023-01-5 ", " 2023-01-05", "2023-01-05\n", "2023-01-05 10:00", "2023-01", None]
     read = spark.createDataFrame([(t,) for t in texts], "text string").select("text", parse_calendar_date(F.col("text")).alias("day"))
     assert [r.text for r in read.collect() if r.day is not None] == ["2024-02-29"]
+
+
+def test_product_dimension_shuffles_months_and_not_days(spark, small_root):
+    plan = _plan(models.product_dimension(jobs.staged_sales(spark, small_root)))
+    keys = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert keys and all("sale_month" in line or "sale_date" not in line.split("hashpartitioning")[1] for line in keys)
